@@ -8,8 +8,6 @@ event grain.  Segment keys may be NULL and are matched null-safely.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +18,6 @@ from cohortlab.operators.retention import opened_between, with_open_dates
 SEGMENT = ["acquisition_channel", "platform", "activated_7d"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def retention_alerts(seg: DataFrame, alpha: float = 0.05, min_drop: float = 0.02) -> DataFrame:
     """Segments whose D30 fell significantly and by at least ``min_drop``
     against the previous month present for the same segment."""
@@ -60,11 +54,16 @@ def retention_contribution(seg: DataFrame, k: int = 5) -> DataFrame:
     totals = (seg.groupBy("signup_month")
               .agg(F.sum("users").alias("_u"), F.sum("retained_users").alias("_r")))
     cur = seg.select("signup_month", *SEGMENT, F.col("retained_users").alias("_rc"))
-    prev = seg.select(F.add_months("signup_month", 1).alias("signup_month"), *SEGMENT,
+    prev = seg.select(F.add_months("signup_month", 1).alias("_pm"),
+                      *[F.col(c).alias(f"_p_{c}") for c in SEGMENT],
                       F.col("retained_users").alias("_rp"))
-    j = cur.join(prev, _null_safe_on(cur, prev, ["signup_month", *SEGMENT]), "full")
-    j = j.select(F.coalesce(cur["signup_month"], prev["signup_month"]).alias("signup_month"),
-                 *[F.coalesce(cur[c], prev[c]).alias(c) for c in SEGMENT],
+    cond = cur["signup_month"] == prev["_pm"]
+    for c in SEGMENT:
+        cond = cond & cur[c].eqNullSafe(prev[f"_p_{c}"])
+    j = cur.join(prev, cond, "full")
+    j = j.select(F.coalesce("signup_month", "_pm").alias("signup_month"),
+                 *[F.when(F.col("signup_month").isNotNull(), F.col(c))
+                   .otherwise(F.col(f"_p_{c}")).alias(c) for c in SEGMENT],
                  F.coalesce("_rc", F.lit(0)).alias("_rc"), F.coalesce("_rp", F.lit(0)).alias("_rp"))
     tc = totals.select("signup_month", F.col("_u").alias("_uc"), F.col("_r").alias("_rtc"))
     tp = totals.select(F.add_months("signup_month", 1).alias("signup_month"),
@@ -97,8 +96,9 @@ def retention_drilldown(seg: DataFrame) -> DataFrame:
     g = (seg.groupingSets(sets, "signup_month", *SEGMENT)
             .agg(F.sum("users").cast("bigint").alias("users"),
                  F.sum("retained_users").cast("bigint").alias("retained_users"),
-                 F.grouping_id(*SEGMENT).alias("_gid")))
-    # grouping_id bits: channel 4, platform 2, activation 1 (set when rolled up).
+                 F.grouping_id().alias("_gid")))
+    # grouping_id bits, set when rolled up: month 8 (never), channel 4,
+    # platform 2, activation 1.
     level = (F.when(F.col("_gid") == 3, "channel").when(F.col("_gid") == 1, "channel_platform")
              .otherwise("channel_platform_activation"))
     g = g.select(level.alias("level"), "signup_month", *SEGMENT, "users", "retained_users",

@@ -31,7 +31,7 @@ def _coverage_deltas(open_dates: DataFrame, windows: dict[str, int]) -> DataFram
     """
     d = F.col("open_dates")
     runs = F.transform(d, lambda x, i: F.struct(x.alias("day"),
-                                                F.element_at(d, i + 2).alias("nxt")))
+                                                F.try_element_at(d, i + 2).alias("nxt")))
     r = open_dates.select(F.explode(runs).alias("r"))
     events = [F.struct(F.col("r.day").alias("day"),
                        *[F.lit(1).alias(n) for n in windows])]

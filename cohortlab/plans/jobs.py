@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import activity as A
+from cohortlab.operators import diagnostics as D
+from cohortlab.operators import engagement as N
 from cohortlab.operators import experiments as E
 from cohortlab.operators import kpis as K
+from cohortlab.operators import quality as Q
 from cohortlab.operators import retention as R
+from cohortlab.operators import rewards as W
+from cohortlab.operators import segments as G
 from cohortlab.operators import staging as S
 from cohortlab.sources.tables import RawTables
 
@@ -245,3 +250,106 @@ def sample_eligible_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     audience = E.sample_eligible_users(Model(spark, source_dir).users)
     return E.assign_variants(audience, "exp_reward_push_test", "2025-11-01 00:00:00")
+
+
+# ---------------------------------------------------------------- segments
+
+def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.user_segments(Model(spark, source_dir).activity, as_of=SEGMENT_AS_OF)
+
+
+def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return G.segment_profile(G.user_segments(m.activity, as_of=SEGMENT_AS_OF), m.retention)
+
+
+def resurrected_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return G.resurrected_users(m.users, m.open_dates, as_of=SEGMENT_AS_OF)
+
+
+# ---------------------------------------------------------------- diagnostics
+
+def retention_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.retention_alerts(Model(spark, source_dir).segment_retention)
+
+
+def retention_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.retention_contribution(Model(spark, source_dir).segment_retention)
+
+
+def retention_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return D.retention_drilldown(Model(spark, source_dir).segment_retention)
+
+
+def headline_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return D.headline_findings(m.users, m.open_dates, m.transactions)
+
+
+# ---------------------------------------------------------------- engagement
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.daily_active_users(Model(spark, source_dir).raw.events)
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.rolling_active_users(Model(spark, source_dir).open_dates,
+                                  start=CALENDAR_START, end=EXPORT_END)
+
+
+def stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    rolling = N.rolling_active_users(Model(spark, source_dir).open_dates,
+                                     start=CALENDAR_START, end=EXPORT_END,
+                                     windows={"dau": 1, "mau": 30})
+    return N.stickiness(rolling)
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.approx_daily_active_users(Model(spark, source_dir).raw.events)
+
+
+def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return N.approx_monthly_active_users(m.users, m.open_dates)
+
+
+# ---------------------------------------------------------------- rewards
+
+def reward_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.reward_accrual(Model(spark, source_dir).transactions)
+
+
+def reward_redemption_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return W.reward_redemption_rate(m.users, S.stage_ledger(m.raw.rewards))
+
+
+# ---------------------------------------------------------------- data quality
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_not_null(RawTables(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unique(RawTables(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_accepted_values(RawTables(spark, source_dir))
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_relationship(RawTables(spark, source_dir))
+
+
+def check_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_condition(RawTables(spark, source_dir))
+
+
+def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_row_counts(RawTables(spark, source_dir))
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.validate_sources(RawTables(spark, source_dir))
