@@ -1,0 +1,57 @@
+WITH lowered AS (
+    SELECT DISTINCT user_id, signup_date, lower(acquisition_channel) AS acquisition_channel,
+           lower(platform) AS platform, lower(region) AS region, activated_7d
+    FROM app_users
+),
+users AS (
+    SELECT * FROM lowered
+    WHERE user_id IN (SELECT user_id FROM lowered GROUP BY user_id HAVING count(*) = 1)
+),
+events AS (
+    SELECT DISTINCT event_id, user_id, event_ts, CAST(event_ts AS DATE) AS event_date,
+           lower(event_name) AS event_name
+    FROM app_events
+),
+txns AS (
+    SELECT DISTINCT transaction_id, user_id, transaction_ts,
+           CAST(transaction_ts AS DATE) AS transaction_date, amount, lower(status) AS status
+    FROM app_transactions
+),
+ev_roll AS (
+    SELECT user_id,
+           min(CASE WHEN event_name = 'app_open' THEN event_ts END) AS first_app_open_at,
+           max(CASE WHEN event_name = 'app_open' THEN event_ts END) AS last_app_open_at,
+           CAST(count(*) FILTER (WHERE event_name = 'app_open') AS BIGINT) AS app_open_count,
+           CAST(count(*) FILTER (WHERE event_name = 'receipt_scan') AS BIGINT) AS receipt_scan_count,
+           CAST(count(DISTINCT event_date) AS BIGINT) AS active_days
+    FROM events WHERE user_id IS NOT NULL GROUP BY user_id
+),
+tx_roll AS (
+    SELECT user_id, min(transaction_ts) AS first_transaction_at,
+           CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_transactions,
+           CAST(sum(amount) FILTER (WHERE status = 'completed') AS DECIMAL(38, 2)) AS gross_transaction_value
+    FROM txns GROUP BY user_id
+),
+activity AS (
+    SELECT u.user_id, u.signup_date, u.acquisition_channel, u.platform, u.region, u.activated_7d,
+           e.first_app_open_at, e.last_app_open_at,
+           coalesce(e.app_open_count, 0) AS app_open_count,
+           coalesce(e.receipt_scan_count, 0) AS receipt_scan_count,
+           coalesce(e.active_days, 0) AS active_days,
+           t.first_transaction_at,
+           coalesce(t.completed_transactions, 0) AS completed_transactions,
+           CAST(coalesce(t.gross_transaction_value, 0) AS DECIMAL(38, 2)) AS gross_transaction_value,
+           coalesce(CAST(t.first_transaction_at AS DATE) <= u.signup_date + 7, false)
+               AS transaction_activated_7d
+    FROM users u
+    LEFT JOIN ev_roll e ON e.user_id = u.user_id
+    LEFT JOIN tx_roll t ON t.user_id = u.user_id
+)
+SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, acquisition_channel, platform,
+       CAST(count(*) AS BIGINT) AS signed_up_users,
+       CAST(count(*) FILTER (WHERE first_app_open_at IS NOT NULL) AS BIGINT) AS app_opened_users,
+       CAST(count(*) FILTER (WHERE receipt_scan_count > 0) AS BIGINT) AS receipt_scanners,
+       CAST(count(*) FILTER (WHERE first_transaction_at IS NOT NULL) AS BIGINT) AS transacting_users,
+       CAST(count(*) FILTER (WHERE transaction_activated_7d) AS BIGINT) AS activated_7d_users,
+       CASE WHEN (count(*)) = 0 THEN NULL ELSE ((20000 * CAST(count(*) FILTER (WHERE transaction_activated_7d) AS HUGEINT) + CAST(count(*) AS HUGEINT)) // (2 * CAST(count(*) AS HUGEINT))) / 10000.0 END AS activation_rate_7d
+FROM activity GROUP BY 1, 2, 3

@@ -1,0 +1,15 @@
+WITH events AS (
+    SELECT DISTINCT event_id, user_id, event_ts, CAST(event_ts AS DATE) AS event_date,
+           lower(event_name) AS event_name
+    FROM app_events
+),
+ev_roll AS (
+    SELECT user_id,
+           min(CASE WHEN event_name = 'app_open' THEN event_ts END) AS first_app_open_at,
+           max(CASE WHEN event_name = 'app_open' THEN event_ts END) AS last_app_open_at,
+           CAST(count(*) FILTER (WHERE event_name = 'app_open') AS BIGINT) AS app_open_count,
+           CAST(count(*) FILTER (WHERE event_name = 'receipt_scan') AS BIGINT) AS receipt_scan_count,
+           CAST(count(DISTINCT event_date) AS BIGINT) AS active_days
+    FROM events WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT * FROM ev_roll
