@@ -74,30 +74,40 @@ def stickiness(rolling: DataFrame) -> DataFrame:
                           X.rate("dau", "mau").alias("stickiness"))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily active users.
+def distinct_estimate(c: str, lg_k: int = 14):
+    """Mergeable HLL sketch estimate of the distinct values of ``c``.
+
+    The sketch keeps exact hash coupons while a group is small and switches
+    to 2^lg_k registers beyond that: lg_k 14 gives a relative standard error
+    near 0.8%, so estimates stay well inside 5%, and small groups come out
+    exact where a register-only HyperLogLog could merge two users.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double")
+
+
+def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct daily active users.
 
     Skips the exact (date, user) distinct shuffle: each task ships one
-    mergeable sketch per date.  ``rsd`` 0.01 keeps estimates well inside a
-    5% relative error.
+    mergeable sketch per date, however many opens the date has.
     """
     return (events
             .where(F.col("user_id").isNotNull() & X.is_open("event_name"))
             .groupBy(F.to_date("event_ts").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")))
+            .agg(distinct_estimate("user_id", lg_k).alias("dau_estimate")))
 
 
 def approx_monthly_active_users(staged_users: DataFrame, open_dates: DataFrame,
-                                rsd: float = 0.01,
+                                lg_k: int = 14,
                                 dims=("acquisition_channel", "platform")) -> DataFrame:
     """Estimated distinct users with an open per calendar month and user segment.
 
     Each user's months come from its own open-date array, joined one-to-one
     to the user's attributes; the per-group distinct count is a mergeable
-    HyperLogLog++ sketch.
+    sketch.
     """
     months = F.array_distinct(F.transform(F.col("open_dates"), lambda x: F.trunc(x, "month")))
     j = staged_users.select("user_id", *dims).join(open_dates, "user_id")
     return (j.select("user_id", *dims, F.explode(months).alias("activity_month"))
              .groupBy("activity_month", *dims)
-             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("mau_estimate")))
+             .agg(distinct_estimate("user_id", lg_k).alias("mau_estimate")))
