@@ -183,12 +183,19 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
 # ---------------------------------------------------------------- findings files
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV with no index column, one file; for report-sized frames only."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Headered CSV with no index column, one file; for report-sized frames only.
+
+    Values keep their spaces (Spark trims them on write by default), and
+    doubles are printed with every digit needed to read them back exactly.
+    """
+    (df.coalesce(1).write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 

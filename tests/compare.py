@@ -13,10 +13,13 @@ RAW_TABLES = ["app_users", "app_events", "app_transactions", "reward_ledger", "c
               "experiment_assignments"]
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(source_dir: str, sql: str,
+                paths: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with each raw table as a view; ``paths`` overrides a table's files."""
     con = duckdb.connect()
     for t in RAW_TABLES:
-        path = os.path.join(source_dir, f"{t}.parquet").replace("'", "''")
+        path = (paths or {}).get(t) or os.path.join(source_dir, f"{t}.parquet")
+        path = path.replace("'", "''")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = rel.columns
