@@ -51,20 +51,28 @@ def stage_users(users: DataFrame) -> DataFrame:
 
 
 def stage_events(events: DataFrame) -> DataFrame:
-    """One row per event_id with its calendar date and lower-cased name."""
+    """One row per event_id with its calendar date and lower-cased name.
+
+    Rows sharing an event_id are identical redeliveries, so collapsing
+    equal rows is collapsing event_ids; as a plain distinct it runs as a
+    hash aggregate, combining repeats before the shuffle.
+    """
     return (events
             .select(
                 F.col("event_id").cast("bigint").alias("event_id"),
                 F.col("user_id").cast("bigint").alias("user_id"),
                 F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
                 X.lowered_name("event_name").alias("event_name"))
-            .dropDuplicates(["event_id"])
+            .distinct()
             .select("event_id", "user_id", "event_ts",
                     F.to_date("event_ts").alias("event_date"), "event_name"))
 
 
 def stage_transactions(txns: DataFrame) -> DataFrame:
-    """One row per transaction_id with its calendar date and lower-cased status."""
+    """One row per transaction_id with its calendar date and lower-cased status.
+
+    Rows sharing a transaction_id are identical repeats; see ``stage_events``.
+    """
     return (txns
             .select(
                 F.col("transaction_id").cast("bigint").alias("transaction_id"),
@@ -72,7 +80,7 @@ def stage_transactions(txns: DataFrame) -> DataFrame:
                 F.col("transaction_ts").cast("timestamp_ntz").alias("transaction_ts"),
                 F.col("amount").cast("decimal(12,2)").alias("amount"),
                 F.lower("status").alias("status"))
-            .dropDuplicates(["transaction_id"])
+            .distinct()
             .select("transaction_id", "user_id", "transaction_ts",
                     F.to_date("transaction_ts").alias("transaction_date"),
                     "amount", "status"))
@@ -101,7 +109,7 @@ def stage_ledger(rewards: DataFrame) -> DataFrame:
     return (rewards
             .select("reward_id", "user_id", "transaction_id", "reward_ts", "points",
                     F.lower("reward_type").alias("reward_type"))
-            .dropDuplicates(["reward_id"]))
+            .distinct())
 
 
 def open_days(events: DataFrame) -> DataFrame:
