@@ -128,8 +128,17 @@ MARTS = ["mart_user_retention", "mart_funnel", "mart_kpi_monthly", "mart_user_se
          "mart_experiment_readout"]
 
 
-def _publish_table(spark: SparkSession, name: str, df: DataFrame, root: str) -> None:
-    """Replace a mart with a new committed version and point the catalog at it."""
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root: str) -> None:
+    """Publish a result as a view (lazy, recomputed when read) or a table.
+
+    A table is written as a new committed version under ``root/name`` and
+    the catalog entry is pointed at it, so readers switch in one step.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return
+    if kind != "table":
+        raise ValueError("kind must be 'view' or 'table'")
     t = VersionedTable(spark, f"{root}/{name}", df.schema)
     v = t.replace(df)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -152,11 +161,10 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     users = S.stage_users(raw.users)
     events = S.stage_events(raw.events)
     txns = S.stage_transactions(raw.transactions)
-    users.createOrReplaceTempView("stg_users")
-    events.createOrReplaceTempView("stg_events")
-    txns.createOrReplaceTempView("stg_transactions")
     activity = A.user_activity(users, A.user_event_rollup(events), A.user_transaction_rollup(txns))
-    activity.createOrReplaceTempView("int_user_activity")
+    for name, df in (("stg_users", users), ("stg_events", events),
+                     ("stg_transactions", txns), ("int_user_activity", activity)):
+        materialize(spark, df, name, "view", root)
 
     built = activity.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -170,7 +178,7 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
                 S.stage_assignments(raw.assignments), raw.events, txns),
         }
         for name, df in marts.items():
-            _publish_table(spark, name, df, root)
+            materialize(spark, df, name, "table", root)
     finally:
         built.unpersist()
 
@@ -188,14 +196,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     Values keep their spaces (Spark trims them on write by default), and
     doubles are printed with every digit needed to read them back exactly.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    (df.coalesce(1).write.mode("overwrite").options(**TB.CSV_OPTIONS).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return (spark.read.schema(schema).options(**TB.CSV_OPTIONS).option("mode", "FAILFAST")
             .csv(path))
 
 

@@ -129,3 +129,41 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         return self._get(name)
+
+
+# CSV settings shared by exports and readers: a header row, values kept with
+# their spaces, and timestamps to the microsecond so files read back exactly.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def read_csv_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a headered CSV export of a raw table with its declared schema.
+
+    ``FAILFAST`` turns a malformed value into an error, and the header must
+    name the declared columns; a missing file fails at analysis time.
+    """
+    return (spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS)
+            .option("mode", "FAILFAST").option("enforceSchema", False)
+            .csv(os.path.join(source_dir, f"{name}.csv")))
+
+
+def create_source_tables(spark: SparkSession, namespace: str, location: str) -> list[str]:
+    """Create the namespace and the six typed raw tables if they are absent.
+
+    Tables are Parquet, each in its own folder under ``location``; existing
+    tables and their data are left alone.  Returns the qualified names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    names = []
+    for name, schema in SCHEMAS.items():
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({cols}) USING parquet "
+                  f"LOCATION '{location.rstrip('/')}/{name}'")
+        names.append(f"{namespace}.{name}")
+    return names
