@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import activity as A
+from cohortlab.operators import campaigns as C
 from cohortlab.operators import diagnostics as D
 from cohortlab.operators import engagement as N
 from cohortlab.operators import experiments as E
@@ -353,3 +354,10 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.validate_sources(RawTables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- campaigns
+
+def campaign_signups(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = Model(spark, source_dir)
+    return C.campaign_signups(m.users, m.raw.campaigns, export_end=EXPORT_END)
