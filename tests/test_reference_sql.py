@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlab.plans import jobs, streams
+from cohortlab.plans import jobs, loads, streams
 from cohortlab.plans.reference_sql import names, reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -12,7 +12,7 @@ NAMES = names()
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(streams, name)
+    return getattr(jobs, name, None) or getattr(streams, name, None) or getattr(loads, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
