@@ -181,9 +181,7 @@ SOURCE_TESTS = [
 def _failures(raw: T.RawTables, table: str, column: str, test: str, arg) -> DataFrame:
     df = raw.table(table)
     c = F.col(column)
-    if test == "not_null":
-        out = df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif test == "unique":
+    if test == "unique":
         out = (df.where(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
                  .agg(F.count_if(F.col("n") > 1).alias("failures")))
     elif test == "accepted_values":
@@ -196,12 +194,36 @@ def _failures(raw: T.RawTables, table: str, column: str, test: str, arg) -> Data
         out = vals.join(parent, "_k", "left_anti").agg(F.sum("n").alias("failures"))
     else:
         raise ValueError(f"unknown test {test}")
+    return _test_row(out, table, column, test)
+
+
+def _test_row(out: DataFrame, table: str, column: str, test: str) -> DataFrame:
     f = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return out.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                       F.lit(test).alias("check_name"), f.alias("failures"),
                       (f == 0).alias("passed"))
 
 
+def _not_null_failures(raw: T.RawTables, table: str, columns: list[str]) -> DataFrame:
+    """All not-null tests of one table from a single scan and aggregate."""
+    counts = null_counts(raw.table(table), table, columns)
+    return counts.select("table_name", "column_name", F.lit("not_null").alias("check_name"),
+                         F.col("null_rows").cast("bigint").alias("failures"),
+                         (F.col("null_rows") == 0).alias("passed"))
+
+
 def validate_sources(raw: T.RawTables) -> DataFrame:
-    """Runs the fourteen declared source tests; one row per test."""
-    return _union([_failures(raw, *t) for t in SOURCE_TESTS])
+    """Runs the fourteen declared source tests; one row per test.
+
+    Not-null tests of a table share one scan; uniqueness, accepted values
+    and relationships each reduce the column to distinct values first.
+    """
+    parts = []
+    not_null: dict[str, list[str]] = {}
+    for table, column, test, _ in SOURCE_TESTS:
+        if test == "not_null":
+            not_null.setdefault(table, []).append(column)
+    for table, columns in not_null.items():
+        parts.append(_not_null_failures(raw, table, columns))
+    parts += [_failures(raw, *t) for t in SOURCE_TESTS if t[2] != "not_null"]
+    return _union(parts)
