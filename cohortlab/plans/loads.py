@@ -108,17 +108,21 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
 def load_summary(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Raw, loaded and quarantined row counts per table of the current load."""
     targets = warehouse_tables(spark, root)
-    q = targets["quarantine"].read().groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_quarantined"))
-    parts = []
+    zero = F.lit(0).cast("bigint")
+    parts = [targets["quarantine"].read().groupBy("table_name").agg(
+        zero.alias("rows_read"), zero.alias("rows_loaded"),
+        F.count(F.lit(1)).alias("rows_quarantined"))]
     for name in TB.SCHEMAS:
-        read = TB.read_table(spark, source_dir, name).agg(F.count(F.lit(1)).alias("rows_read"))
-        done = targets[name].read().agg(F.count(F.lit(1)).alias("rows_loaded"))
-        parts.append(read.crossJoin(done).select(F.lit(name).alias("table_name"), "*"))
-    return (_union(parts).join(q, "table_name", "left")
-            .select("table_name", F.col("rows_read").cast("bigint"),
-                    F.col("rows_loaded").cast("bigint"),
-                    F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
+        parts.append(TB.read_table(spark, source_dir, name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+            zero.alias("rows_loaded"), zero.alias("rows_quarantined")))
+        parts.append(targets[name].read().agg(
+            F.lit(name).alias("table_name"), zero.alias("rows_read"),
+            F.count(F.lit(1)).alias("rows_loaded"), zero.alias("rows_quarantined")))
+    counts = ["rows_read", "rows_loaded", "rows_quarantined"]
+    return (_union(parts).groupBy("table_name")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+            .where(F.col("table_name").isin(list(TB.SCHEMAS))))
 
 
 # ---------------------------------------------------------------- marts
