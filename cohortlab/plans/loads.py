@@ -9,6 +9,8 @@ only once complete and a rerun or resume writes the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -80,23 +82,28 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
     targets = warehouse_tables(spark, root)
     version = max([t.latest() or 0 for t in targets.values()] + [0]) + 1
 
-    # Loaded parents are read back from the version just written, so each
-    # child's foreign-key check scans finished files instead of recomputing.
-    written: dict[str, DataFrame] = {}
-    quarantine = []
-    for name in LOAD_ORDER:
+    def load(name: str) -> None:
+        # Children check their foreign keys against the parent rows already
+        # written for this version, so no parent is recomputed.
         parents = {}
         if name in (TB.TRANSACTIONS, TB.REWARDS, TB.EVENTS, TB.ASSIGNMENTS):
-            parents["user_id"] = written[TB.USERS].select("user_id")
+            parents["user_id"] = _written(spark, targets[TB.USERS], version).select("user_id")
         if name == TB.REWARDS:
-            parents["transaction_id"] = written[TB.TRANSACTIONS].select("transaction_id")
-        c = L.classify(raw.table(name), name, parents)
-        targets[name].write(L.loaded(c), version)
-        written[name] = spark.read.schema(TB.SCHEMAS[name]).parquet(targets[name].version_path(version))
-        quarantine.append(L.quarantined(c, name))
-    targets["quarantine"].write(_union(quarantine), version)
-
-    if written[TB.USERS].limit(1).count() == 0 or written[TB.EVENTS].limit(1).count() == 0:
+            parents["transaction_id"] = (_written(spark, targets[TB.TRANSACTIONS], version)
+                                         .select("transaction_id"))
+        c = L.classify(raw.table(name), name, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            targets[name].write(L.loaded(c), version)
+            targets["quarantine"].write_part(L.quarantined(c, name), version, name)
+        finally:
+            c.unpersist()
+
+    # Users first, then transactions (the ledger's parent), then the rest at once.
+    for wave in ([TB.USERS], [TB.TRANSACTIONS], [TB.REWARDS, TB.EVENTS, TB.ASSIGNMENTS, TB.CAMPAIGNS]):
+        run_concurrently([lambda n=n: load(n) for n in wave])
+
+    if (_written(spark, targets[TB.USERS], version).limit(1).count() == 0
+            or _written(spark, targets[TB.EVENTS], version).limit(1).count() == 0):
         for t in targets.values():
             t.discard(version)
         raise RuntimeError("load rejected: no user or no event passed validation")
@@ -105,6 +112,19 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
     return load_summary(spark, source_dir, root)
 
 
+def _written(spark: SparkSession, table: VersionedTable, version: int) -> DataFrame:
+    """Rows of a version written in this run, before it is committed."""
+    return spark.read.schema(table.schema).parquet(table.version_path(version))
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark jobs side by side; the first failure is raised."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def load_summary(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Raw, loaded and quarantined row counts per table of the current load."""
     targets = warehouse_tables(spark, root)
@@ -181,8 +201,8 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
             "mart_experiment_readout": E.experiment_readout(
                 S.stage_assignments(raw.assignments), raw.events, txns),
         }
-        for name, df in marts.items():
-            materialize(spark, df, name, "table", root)
+        run_concurrently([lambda n=n, df=df: materialize(spark, df, n, "table", root)
+                          for n, df in marts.items()])
     finally:
         built.unpersist()
 

@@ -85,13 +85,25 @@ class VersionedTable:
         version = self.latest() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        names = [f.name for f in self.schema.fields]
+        return (self.spark.read.schema(self.schema)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.version_path(version)).select(*names))
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write (or rewrite) an uncommitted version."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
           .parquet(self.version_path(version))
 
+    def write_part(self, df: DataFrame, version: int, part: str) -> None:
+        """Write (or rewrite) one named part of an uncommitted version.
+
+        Parts let independent jobs fill one version side by side; a version
+        is read as the union of its parts.
+        """
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
+          .parquet(f"{self.version_path(version)}/{part}")
+
     def commit(self, version: int) -> None:
         touch(self.spark, f"{self.version_path(version)}/{MARKER}")
 
