@@ -140,12 +140,34 @@ def new_users_by_period(staged_users: DataFrame) -> DataFrame:
 EXEC_LEVELS = ["all", "month", "month_channel", "month_platform", "month_region"]
 
 
-def executive_health(activity: DataFrame, retention: DataFrame) -> DataFrame:
+def executive_filter(start: str | None = None, end: str | None = None,
+                     channels=None, platforms=None, regions=None):
+    """Dashboard filter over user rows: signup dates and attribute values.
+
+    Each argument left as None does not filter.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("signup_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col("signup_date") <= F.lit(end).cast("date"))
+    for column, values in (("acquisition_channel", channels), ("platform", platforms),
+                           ("region", regions)):
+        if values is not None:
+            cond = cond & F.col(column).isin(list(values))
+    return cond
+
+
+def executive_health(activity: DataFrame, retention: DataFrame, filters=None) -> DataFrame:
     """KPI cards per signup month, overall and split by channel, platform, region.
 
     One grouping-sets aggregate over user rows; each split row carries its
-    share of the month's new users.
+    share of the month's new users.  ``filters`` (see ``executive_filter``)
+    restricts the users before anything is counted, so shares stay shares
+    of the filtered month.
     """
+    if filters is not None:
+        activity = activity.where(filters)
     u = activity.join(retention.select("user_id", "retained_d7", "retained_d30"), "user_id", "left")
     u = u.withColumn("month", X.month_start("signup_date"))
     keys = ["month", "acquisition_channel", "platform", "region"]

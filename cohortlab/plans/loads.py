@@ -145,6 +145,19 @@ def load_summary(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
             .where(F.col("table_name").isin(list(TB.SCHEMAS))))
 
 
+def reload_table(spark: SparkSession, df: DataFrame, root: str) -> int:
+    """Full refresh of one table: its rows become exactly ``df``'s.
+
+    The new contents are written as the next version and committed, so an
+    existing table is replaced in one step, a missing one is created, and
+    empty input leaves an empty table.  Returns the rows loaded, counted from
+    the written files.
+    """
+    table = VersionedTable(spark, root, df.schema)
+    version = table.replace(df)
+    return table.read(version).count()
+
+
 # ---------------------------------------------------------------- marts
 
 VIEWS = ["stg_users", "stg_events", "stg_transactions", "int_user_activity"]

@@ -223,3 +223,32 @@ def test_approx_mau_within_five_percent(spark, sf_small):
     assert set(approx) == set(exact)
     for k, ids in exact.items():
         assert abs(approx[k] - len(ids)) <= 0.05 * len(ids)
+
+
+def test_executive_health_filters_before_counting(spark, odd_dir):
+    from cohortlab.operators import kpis as K
+    from cohortlab.plans.jobs import Model
+    m = Model(spark, odd_dir)
+    f = K.executive_filter(start="2025-03-01", end="2025-06-30", platforms=["ios", "android"])
+    rows = K.executive_health(m.activity, m.retention, f).collect()
+    users = m.users.where(f).count()
+    total = [r for r in rows if r["level"] == "all"][0]
+    assert total["new_users"] == users
+    months = {r["month"] for r in rows if r["level"] == "month"}
+    assert months and all(D(2025, 3, 1) <= mth <= D(2025, 6, 1) for mth in months)
+    assert {r["platform"] for r in rows if r["level"] == "month_platform"} <= {"ios", "android"}
+    for r in rows:
+        if r["level"] not in ("all", "month"):
+            assert 0 < r["month_share"] <= 1
+
+
+def test_reload_table_replaces_and_counts(spark):
+    import tempfile
+    from cohortlab.plans.loads import reload_table
+    root = tempfile.mkdtemp(prefix="reload-")
+    assert reload_table(spark, spark.range(5), root) == 5
+    assert reload_table(spark, spark.range(3), root) == 3
+    assert reload_table(spark, spark.range(0), root) == 0
+    from cohortlab.sources.versioned import VersionedTable
+    t = VersionedTable(spark, root, spark.range(0).schema)
+    assert t.versions() == [0, 1, 2] and t.read().count() == 0
