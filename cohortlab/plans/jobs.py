@@ -95,95 +95,116 @@ class Model:
 # ---------------------------------------------------------------- staging
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed users, attributes lower-cased untrimmed; user_ids with conflicting rows left out."""
     return Model(spark, source_dir).users
 
 
 def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per event_id with calendar date and lower-cased name."""
     return Model(spark, source_dir).events
 
 
 def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per transaction_id with calendar date and lower-cased status."""
     return Model(spark, source_dir).transactions
 
 
 def stage_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (user, experiment); pairs with conflicting rows left out."""
     return Model(spark, source_dir).assignments
 
 
 # ---------------------------------------------------------------- activity
 
 def user_event_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: first and last open, open and scan counts, distinct active days."""
     return Model(spark, source_dir).event_rollup
 
 
 def user_transaction_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: first transaction of any status, completed count and value."""
     return Model(spark, source_dir).transaction_rollup
 
 
 def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per user: attributes, both rollups, transaction-based 7-day activation."""
     return Model(spark, source_dir).activity
 
 
 def user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user 0/1 flags: open on day 1 and in the day 6-8, 13-15 and 28-32 bands."""
     return Model(spark, source_dir).retention
 
 
 # ---------------------------------------------------------------- marts
 
 def funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup cohort: users reaching each stage, counted independently, and activation rate."""
     return K.funnel(Model(spark, source_dir).activity)
 
 
 def monthly_user_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup cohort: new, activated and transacting users, lifetime volume and value."""
     return K.monthly_user_kpis(Model(spark, source_dir).activity)
 
 
 def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup cohort: unrounded mean of each banded retention flag."""
     return R.monthly_retention(Model(spark, source_dir).retention)
 
 
 def kpi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohort KPI table: counts, rounded rates, lifetime value, banded retention."""
     m = Model(spark, source_dir)
     return K.kpi_monthly(m.activity, m.retention)
 
 
 def cohort_retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact-day D1/D7/D14/D30 open retention per cohort, in cohort order."""
     m = Model(spark, source_dir)
     return R.cohort_retention_exact(m.users, m.open_dates)
 
 
 def segment_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mature-cohort D30 (day 28-32) per month, channel, platform and stored activation."""
     return Model(spark, source_dir).segment_retention
 
 
 def retention_driver_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment D30 with the previous present month's value and the change, worst first."""
     return R.retention_drivers(Model(spark, source_dir).segment_retention)
 
 
 def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per yyyy-MM cohort: users, mean stored activation, D30 band share."""
     m = Model(spark, source_dir)
     return R.cohort_summary(m.users, m.open_dates)
 
 
 def retention_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort by age matrix of exact-day retention, blank where not yet observable."""
     m = Model(spark, source_dir)
     return R.retention_heatmap(m.users, m.open_dates, observed_until=EXPORT_END)
 
 
 def funnel_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nested funnel per cohort with conversion from signup and stage drop-off."""
     return K.funnel_dropoff(Model(spark, source_dir).activity)
 
 
 def qualified_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activation as documented: a completed payment on signup day 0-7, per cohort."""
     m = Model(spark, source_dir)
     return K.qualified_activation(m.users, m.transactions)
 
 
 def new_users_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct signups per day, ISO week and month."""
     return K.new_users_by_period(Model(spark, source_dir).users)
 
 
 def executive_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Executive KPI cards per month, overall and by channel, platform and region."""
     m = Model(spark, source_dir)
     return K.executive_health(m.activity, m.retention)
 
@@ -191,64 +212,79 @@ def executive_health(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- experiments
 
 def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per assignment: return, active days, completed payments and value in 7 days."""
     return Model(spark, source_dir).readout
 
 
 def experiment_readout_user_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readout with payment outcomes totalled over all of a user's windows."""
     m = Model(spark, source_dir)
     return E.experiment_readout(m.assignments, m.raw.events, m.transactions, scope="user")
 
 
 def arm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users and 7-day-return successes per experiment arm."""
     return Model(spark, source_dir).arms
 
 
 def experiment_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arm rates with absolute and relative lift per experiment."""
     return E.experiment_lift(Model(spark, source_dir).arms)
 
 
 def proportion_ztest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled two-proportion z-test per experiment."""
     return E.proportion_ztest(Model(spark, source_dir).arms)
 
 
 def experiment_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Launch, Stop or Iterate per experiment from significance and lift."""
     return E.experiment_decision(Model(spark, source_dir).arms)
 
 
 def required_sample_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users per arm to detect 1, 2 and 3 point lifts over the control rate."""
     return E.required_sample_size(Model(spark, source_dir).arms)
 
 
 def experiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict per experiment plus the planned sample size for a 2-point lift."""
     return E.experiment_summary(Model(spark, source_dir).arms)
 
 
 def lift_confidence_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpooled Wald interval of the absolute lift per experiment."""
     return E.lift_confidence_interval(Model(spark, source_dir).arms)
 
 
 def experiment_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest detectable lift at the observed arm sizes and power at 2 points."""
     return E.experiment_sensitivity(Model(spark, source_dir).arms)
 
 
 def guardrail_decision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decision with a practical-significance floor and payment guardrails."""
     return E.guardrail_decision(Model(spark, source_dir).moments)
 
 
 def experiment_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One scorecard row per experiment combining every readout statistic."""
     return E.experiment_scorecard(Model(spark, source_dir).moments)
 
 
 def segment_treatment_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Treatment effect per experiment and user channel and platform."""
     m = Model(spark, source_dir)
     return E.segment_treatment_effects(m.readout, m.users)
 
 
 def sample_eligible_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded hash sample of up to 12,000 activated users signed up by 2025-10-31."""
     return E.sample_eligible_users(Model(spark, source_dir).users)
 
 
 def assign_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded per-user hash split of the sampled audience into two arms."""
     audience = E.sample_eligible_users(Model(spark, source_dir).users)
     return E.assign_variants(audience, "exp_reward_push_test", "2025-11-01 00:00:00")
 
@@ -256,15 +292,18 @@ def assign_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- segments
 
 def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One lifecycle segment per user as of 2026-01-15, with days since last open."""
     return G.user_segments(Model(spark, source_dir).activity, as_of=SEGMENT_AS_OF)
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, value, engagement, activation and retention of each lifecycle segment."""
     m = Model(spark, source_dir)
     return G.segment_profile(G.user_segments(m.activity, as_of=SEGMENT_AS_OF), m.retention)
 
 
 def resurrected_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose open in the last 14 days follows a gap of over 30 days."""
     m = Model(spark, source_dir)
     return G.resurrected_users(m.users, m.open_dates, as_of=SEGMENT_AS_OF)
 
@@ -272,18 +311,22 @@ def resurrected_users(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- diagnostics
 
 def retention_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segments whose D30 fell significantly and by 2+ points from the previous month."""
     return D.retention_alerts(Model(spark, source_dir).segment_retention)
 
 
 def retention_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five segments contributing most to each month's change in D30."""
     return D.retention_contribution(Model(spark, source_dir).segment_retention)
 
 
 def retention_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """D30 and its monthly change at channel, platform and activation levels."""
     return D.retention_drilldown(Model(spark, source_dir).segment_retention)
 
 
 def headline_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row comparison of the focus segment with other second-half signups."""
     m = Model(spark, source_dir)
     return D.headline_findings(m.users, m.open_dates, m.transactions)
 
@@ -291,15 +334,18 @@ def headline_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- engagement
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users opening the app per calendar date."""
     return N.daily_active_users(Model(spark, source_dir).raw.events)
 
 
 def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """DAU, trailing 7-day WAU and 30-day MAU on a gap-free calendar."""
     return N.rolling_active_users(Model(spark, source_dir).open_dates,
                                   start=CALENDAR_START, end=EXPORT_END)
 
 
 def stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """DAU over trailing 30-day MAU per calendar date."""
     rolling = N.rolling_active_users(Model(spark, source_dir).open_dates,
                                      start=CALENDAR_START, end=EXPORT_END,
                                      windows={"dau": 1, "mau": 30})
@@ -307,10 +353,12 @@ def stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of daily active users, for very large volumes."""
     return N.approx_daily_active_users(Model(spark, source_dir).raw.events)
 
 
 def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of monthly active users per channel and platform."""
     m = Model(spark, source_dir)
     return N.approx_monthly_active_users(m.users, m.open_dates)
 
@@ -318,10 +366,12 @@ def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFra
 # ---------------------------------------------------------------- rewards
 
 def reward_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One earned reward per completed payment, a minute later, 10 points a dollar, 50 minimum."""
     return W.reward_accrual(Model(spark, source_dir).transactions)
 
 
 def reward_redemption_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of reward earners who also redeemed, per channel and platform."""
     m = Model(spark, source_dir)
     return W.reward_redemption_rate(m.users, S.stage_ledger(m.raw.rewards))
 
@@ -329,35 +379,43 @@ def reward_redemption_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every declared non-NULL column of the raw tables."""
     return Q.check_not_null(RawTables(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared key values held by more than one raw row."""
     return Q.check_unique(RawTables(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values outside the declared lists for channel, platform and variant."""
     return Q.check_accepted_values(RawTables(spark, source_dir))
 
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign key values with no parent row."""
     return Q.check_relationship(RawTables(spark, source_dir))
 
 
 def check_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows with a negative amount or negative points."""
     return Q.check_condition(RawTables(spark, source_dir))
 
 
 def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and distinct-key row counts per table; passes when a table has rows."""
     return Q.check_row_counts(RawTables(spark, source_dir))
 
 
 def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fourteen declared source tests with failure counts."""
     return Q.validate_sources(RawTables(spark, source_dir))
 
 
 # ---------------------------------------------------------------- campaigns
 
 def campaign_signups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signups and stored activation credited to each campaign while it ran."""
     m = Model(spark, source_dir)
     return C.campaign_signups(m.users, m.raw.campaigns, export_end=EXPORT_END)

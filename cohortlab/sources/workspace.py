@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from cohortlab import __version__
+
 _SUBDIR = "cohortlab"
 
 
@@ -32,8 +34,13 @@ def source_tag(source_dir: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Fixed folder of a job for one source; a rerun replaces its contents."""
-    return f"{workspace_root(spark)}/{job}/{source_tag(source_dir)}"
+    """Fixed folder of a job for one source and library version.
+
+    A rerun with the same version resumes or replaces its contents; a new
+    version starts a fresh folder, so streaming state and table layouts
+    written by an older version are never read by a newer one.
+    """
+    return f"{workspace_root(spark)}/{job}/{source_tag(source_dir)}-v{__version__}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
