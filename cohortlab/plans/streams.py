@@ -16,6 +16,7 @@ from cohortlab.streaming import ingest, rollups
 
 def stream_event_ingest(spark: SparkSession, source_dir: str, out_root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean event table from the event feed; redeliveries dropped, invalid events quarantined."""
     out_root = out_root or job_dir(spark, "stream_event_ingest", source_dir)
     return ingest.ingest_events(spark, TB.table_path(source_dir, TB.EVENTS),
                                 TB.read_table(spark, source_dir, TB.USERS), out_root,
@@ -24,6 +25,7 @@ def stream_event_ingest(spark: SparkSession, source_dir: str, out_root: str | No
 
 def stream_transaction_ingest(spark: SparkSession, source_dir: str, out_root: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean payment table from the payment feed; repeats dropped, invalid rows quarantined."""
     out_root = out_root or job_dir(spark, "stream_transaction_ingest", source_dir)
     return ingest.ingest_transactions(spark, TB.table_path(source_dir, TB.TRANSACTIONS),
                                       TB.read_table(spark, source_dir, TB.USERS), out_root,
@@ -32,6 +34,7 @@ def stream_transaction_ingest(spark: SparkSession, source_dir: str, out_root: st
 
 def stream_daily_active_users(spark: SparkSession, source_dir: str, out_root: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-date distinct openers kept current from the event feed, late rows included."""
     out_root = out_root or job_dir(spark, "stream_daily_active_users", source_dir)
     return rollups.stream_daily_active_users(spark, TB.table_path(source_dir, TB.EVENTS),
                                              out_root, max_files_per_trigger)
@@ -39,6 +42,7 @@ def stream_daily_active_users(spark: SparkSession, source_dir: str, out_root: st
 
 def stream_user_activity_upsert(spark: SparkSession, source_dir: str, out_root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-user event rollup merged batch by batch from the event feed."""
     out_root = out_root or job_dir(spark, "stream_user_activity_upsert", source_dir)
     return rollups.stream_user_activity(spark, TB.table_path(source_dir, TB.EVENTS),
                                         out_root, max_files_per_trigger)
