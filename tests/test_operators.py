@@ -252,3 +252,42 @@ def test_reload_table_replaces_and_counts(spark):
     from cohortlab.sources.versioned import VersionedTable
     t = VersionedTable(spark, root, spark.range(0).schema)
     assert t.versions() == [0, 1, 2] and t.read().count() == 0
+
+
+def test_readout_against_brute_force_near_window_edges(spark):
+    import random
+    rng = random.Random(3)
+    base = T(2025, 5, 1, 0, 0)
+    assigns, events, txns = [], [], []
+    for u in range(30):
+        for k, exp in enumerate(("a", "b")):
+            if rng.random() < 0.8:
+                at = base + dt.timedelta(days=rng.randint(0, 10), hours=rng.choice([0, 6, 23]),
+                                         minutes=rng.choice([0, 59]))
+                assigns.append((u, exp, rng.choice(["control", "treatment"]), at))
+    edges = [dt.timedelta(0), dt.timedelta(microseconds=1), dt.timedelta(days=7),
+             dt.timedelta(days=7, microseconds=1), dt.timedelta(days=7, microseconds=-1),
+             dt.timedelta(days=3), dt.timedelta(hours=-1), dt.timedelta(days=8)]
+    eid = tid = 0
+    for u, _, _, at in assigns:
+        for _ in range(rng.randint(0, 6)):
+            eid += 1
+            events.append((eid, u, at + rng.choice(edges), rng.choice(["app_open", "receipt_scan", None])))
+        for _ in range(rng.randint(0, 3)):
+            tid += 1
+            txns.append((tid, u, at + rng.choice(edges),
+                         rng.choice([Decimal("2.50"), None]), rng.choice(["completed", "failed"])))
+    asg = S.stage_assignments(spark.createDataFrame(assigns, ASSIGN))
+    ev = spark.createDataFrame(events, EVENTS)
+    tx = S.stage_transactions(spark.createDataFrame(txns, TXNS))
+    got = {(r["user_id"], r["experiment_id"]): r for r in E.experiment_readout(asg, ev, tx).collect()}
+    assert len(got) == len(assigns)
+    for u, exp, _, at in assigns:
+        end = at + dt.timedelta(days=7)
+        inside = [e for e in events if e[1] == u and at < e[2] <= end]
+        paid = [t for t in txns if t[1] == u and t[4] == "completed" and at < t[2] <= end]
+        r = got[(u, exp)]
+        assert r["retained_7d"] == int(any(e[3] == "app_open" for e in inside))
+        assert r["active_days_7d"] == len({e[2].date() for e in inside})
+        assert r["transactions_7d"] == len(paid)
+        assert r["gtv_7d"] == sum((t[3] for t in paid if t[3] is not None), Decimal("0"))
