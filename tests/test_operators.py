@@ -291,3 +291,15 @@ def test_readout_against_brute_force_near_window_edges(spark):
         assert r["active_days_7d"] == len({e[2].date() for e in inside})
         assert r["transactions_7d"] == len(paid)
         assert r["gtv_7d"] == sum((t[3] for t in paid if t[3] is not None), Decimal("0"))
+
+
+@pytest.mark.parametrize("n", [1, 37, 500])
+def test_sample_matches_brute_force_ranking(spark, odd_dir, n):
+    import hashlib
+    from cohortlab.plans import jobs
+    users = jobs.stage_users(spark, odd_dir)
+    pool = [r["user_id"] for r in users.collect()
+            if r["activated_7d"] and r["signup_date"] is not None and r["signup_date"] <= D(2025, 10, 31)]
+    ranked = sorted(pool, key=lambda u: (hashlib.md5(f"42:{u}".encode()).hexdigest(), u))
+    got = [r["user_id"] for r in E.sample_eligible_users(users, n=n).collect()]
+    assert sorted(got) == sorted(ranked[:n])
