@@ -17,12 +17,14 @@ EVENT_ROLLUP_COLUMNS = ["user_id", "first_app_open_at", "last_app_open_at",
                         "app_open_count", "receipt_scan_count", "active_days"]
 
 
-def user_event_rollup(staged_events: DataFrame) -> DataFrame:
+def user_event_rollup(staged_events: DataFrame, with_open_dates: bool = False) -> DataFrame:
     """Per user: first and last open, open and scan counts, distinct active days.
 
     Takes staged events (one row per event_id).  Aggregates first to
     (user, day) and then to user, which replaces a distinct count with a plain
-    count of day rows and keeps both shuffles small.
+    count of day rows and keeps both shuffles small.  ``with_open_dates``
+    also keeps the sorted dates with an open (``open_dates``), so retention
+    flags can come from the same pass.
     """
     is_open = X.is_open("event_name")
     daily = (staged_events
@@ -32,12 +34,15 @@ def user_event_rollup(staged_events: DataFrame) -> DataFrame:
                   F.max(F.when(is_open, F.col("event_ts"))).alias("last_open"),
                   F.count_if(is_open).alias("opens"),
                   F.count_if(X.is_scan("event_name")).alias("scans")))
-    return (daily.groupBy("user_id")
-            .agg(F.min("first_open").alias("first_app_open_at"),
-                 F.max("last_open").alias("last_app_open_at"),
-                 F.sum("opens").cast("bigint").alias("app_open_count"),
-                 F.sum("scans").cast("bigint").alias("receipt_scan_count"),
-                 F.count(F.lit(1)).cast("bigint").alias("active_days")))
+    aggs = [F.min("first_open").alias("first_app_open_at"),
+            F.max("last_open").alias("last_app_open_at"),
+            F.sum("opens").cast("bigint").alias("app_open_count"),
+            F.sum("scans").cast("bigint").alias("receipt_scan_count"),
+            F.count(F.lit(1)).cast("bigint").alias("active_days")]
+    if with_open_dates:
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col("opens") > 0, F.col("event_date"))))
+                    .alias("open_dates"))
+    return daily.groupBy("user_id").agg(*aggs)
 
 
 TRANSACTION_ROLLUP_COLUMNS = ["user_id", "first_transaction_at",
@@ -75,11 +80,12 @@ def transaction_activated(first_txn: str = "first_transaction_at",
 
 
 def user_activity(staged_users: DataFrame, event_rollup: DataFrame,
-                  txn_rollup: DataFrame, days: int = 7) -> DataFrame:
+                  txn_rollup: DataFrame, days: int = 7, keep=()) -> DataFrame:
     """One row per user: attributes, event and transaction rollups, activation.
 
     Both rollups come out of aggregates hash-partitioned on user_id, so the
-    two left joins shuffle only the user table.
+    two left joins shuffle only the user table.  Columns named in ``keep``
+    (such as ``open_dates``) are carried through after the standard ones.
     """
     joined = (staged_users
               .join(event_rollup, "user_id", "left")
@@ -96,6 +102,7 @@ def user_activity(staged_users: DataFrame, event_rollup: DataFrame,
         F.coalesce("gross_transaction_value", F.lit(0).cast("decimal(38,2)"))
          .cast("decimal(38,2)").alias("gross_transaction_value"),
         transaction_activated(days=days).alias("transaction_activated_7d"),
+        *keep,
     )
 
 

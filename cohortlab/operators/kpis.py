@@ -61,6 +61,34 @@ def kpi_monthly(activity: DataFrame, retention: DataFrame, dims=DIMS) -> DataFra
         *[X.rate(f"_retained_d{n}", "_users").alias(f"d{n}_retention") for n in (1, 7, 14, 30)])
 
 
+def kpi_monthly_from_facts(facts: DataFrame, dims=DIMS) -> DataFrame:
+    """``kpi_monthly`` from one frame of users carrying their retention flags.
+
+    A single aggregate per cohort replaces the two aggregates and their
+    join.  Retention stays NULL for a cohort with a NULL month or dimension,
+    as the key-equality join would leave it.
+    """
+    g = (facts.groupBy(X.month_start("signup_date").alias("month"), *dims)
+         .agg(F.count(F.lit(1)).cast("bigint").alias("new_users"),
+              F.count_if(F.col("transaction_activated_7d")).cast("bigint").alias("activated_users"),
+              F.count_if(F.col("completed_transactions") > 0).cast("bigint").alias("transacting_users"),
+              F.sum("completed_transactions").cast("bigint").alias("completed_transactions"),
+              F.sum("gross_transaction_value").cast("decimal(38,2)").alias("gross_transaction_value"),
+              *[F.sum(f"retained_d{n}").alias(f"_r{n}") for n in (1, 7, 14, 30)]))
+    keyed = F.col("month").isNotNull()
+    for d in dims:
+        keyed = keyed & F.col(d).isNotNull()
+    return g.select(
+        "month", *dims, "new_users", "activated_users",
+        X.rate("activated_users", "new_users").alias("activation_rate"),
+        "transacting_users",
+        X.rate("transacting_users", "new_users").alias("transaction_conversion_rate"),
+        "completed_transactions",
+        F.round("gross_transaction_value", 2).cast("decimal(38,2)").alias("gross_transaction_value"),
+        *[F.when(keyed, X.rate(f"_r{n}", "new_users")).alias(f"d{n}_retention")
+          for n in (1, 7, 14, 30)])
+
+
 # Nested funnel stages: each requires every earlier one.
 STAGES = [
     (1, "signup"),
@@ -158,17 +186,22 @@ def executive_filter(start: str | None = None, end: str | None = None,
     return cond
 
 
-def executive_health(activity: DataFrame, retention: DataFrame, filters=None) -> DataFrame:
+def executive_health(activity: DataFrame, retention: DataFrame | None = None,
+                     filters=None) -> DataFrame:
     """KPI cards per signup month, overall and split by channel, platform, region.
 
     One grouping-sets aggregate over user rows; each split row carries its
     share of the month's new users.  ``filters`` (see ``executive_filter``)
     restricts the users before anything is counted, so shares stay shares
-    of the filtered month.
+    of the filtered month.  Without ``retention``, the activity rows must
+    carry ``retained_d7`` and ``retained_d30`` themselves.
     """
     if filters is not None:
         activity = activity.where(filters)
-    u = activity.join(retention.select("user_id", "retained_d7", "retained_d30"), "user_id", "left")
+    u = activity
+    if retention is not None:
+        u = activity.join(retention.select("user_id", "retained_d7", "retained_d30"),
+                          "user_id", "left")
     u = u.withColumn("month", X.month_start("signup_date"))
     keys = ["month", "acquisition_channel", "platform", "region"]
     g = u.groupingSets(

@@ -39,6 +39,12 @@ def opened_on(offset: int, dates: str = "open_dates", signup: str = "signup_date
                       F.lit(False))
 
 
+def retention_flags(bands: dict[str, tuple[int, int]] | None = None) -> list[Column]:
+    """The banded 0/1 retention flags of a user row holding ``open_dates``."""
+    bands = bands or BANDS
+    return [opened_between(lo, hi).cast("int").alias(name) for name, (lo, hi) in bands.items()]
+
+
 def with_open_dates(staged_users: DataFrame, open_dates: DataFrame) -> DataFrame:
     """Users with their open-date array (NULL when they never opened)."""
     return staged_users.join(open_dates, "user_id", "left")
@@ -49,7 +55,7 @@ def user_retention(staged_users: DataFrame, open_dates: DataFrame,
     """Per user 0/1 flags for an open in each day band after signup."""
     bands = bands or BANDS
     u = with_open_dates(staged_users, open_dates)
-    flags = [opened_between(lo, hi).cast("int").alias(name) for name, (lo, hi) in bands.items()]
+    flags = retention_flags(bands)
     return u.select("user_id", "signup_date",
                     X.month_start("signup_date").alias("signup_month"),
                     "acquisition_channel", "platform", "region", "activated_7d",

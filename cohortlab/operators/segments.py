@@ -46,13 +46,17 @@ def user_segments(activity: DataFrame, as_of: str = "2026-01-15") -> DataFrame:
     return s.withColumn("lifecycle_segment", lifecycle_segment(as_of))
 
 
-def segment_profile(segments: DataFrame, retention: DataFrame) -> DataFrame:
+def segment_profile(segments: DataFrame, retention: DataFrame | None = None) -> DataFrame:
     """Size, value, engagement, activation and retention of each segment.
 
     The per-segment aggregate has at most eight rows, so the share of all
-    users is taken with a window over that small result.
+    users is taken with a window over that small result.  Without
+    ``retention``, the segment rows must carry the retention flags.
     """
-    j = segments.join(retention.select("user_id", "retained_d7", "retained_d30"), "user_id", "left")
+    j = segments
+    if retention is not None:
+        j = segments.join(retention.select("user_id", "retained_d7", "retained_d30"),
+                          "user_id", "left")
     g = (j.groupBy("lifecycle_segment")
           .agg(F.count(F.lit(1)).cast("bigint").alias("users"),
                F.sum("gross_transaction_value").cast("decimal(38,2)").alias("gross_transaction_value"),

@@ -71,6 +71,13 @@ class Model:
     def activity(self) -> DataFrame:
         return A.user_activity(self.users, self.event_rollup, self.transaction_rollup)
 
+    @property
+    def facts(self) -> DataFrame:
+        """User activity plus retention flags, from one pass over events."""
+        rollup = A.user_event_rollup(self.events, with_open_dates=True)
+        activity = A.user_activity(self.users, rollup, self.transaction_rollup, keep=("open_dates",))
+        return activity.select("*", *R.retention_flags()).drop("open_dates")
+
     @property
     def retention(self) -> DataFrame:
         return R.user_retention(self.users, self.open_dates)
@@ -155,8 +162,7 @@ def monthly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohort KPI table: counts, rounded rates, lifetime value, banded retention."""
-    m = Model(spark, source_dir)
-    return K.kpi_monthly(m.activity, m.retention)
+    return K.kpi_monthly_from_facts(Model(spark, source_dir).facts)
 
 
 def cohort_retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,8 +211,7 @@ def new_users_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Executive KPI cards per month, overall and by channel, platform and region."""
-    m = Model(spark, source_dir)
-    return K.executive_health(m.activity, m.retention)
+    return K.executive_health(Model(spark, source_dir).facts)
 
 
 # ---------------------------------------------------------------- experiments
@@ -298,8 +303,8 @@ def user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, value, engagement, activation and retention of each lifecycle segment."""
-    m = Model(spark, source_dir)
-    return G.segment_profile(G.user_segments(m.activity, as_of=SEGMENT_AS_OF), m.retention)
+    facts = Model(spark, source_dir).facts
+    return G.segment_profile(G.user_segments(facts, as_of=SEGMENT_AS_OF))
 
 
 def resurrected_users(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -198,26 +198,36 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     users = S.stage_users(raw.users)
     events = S.stage_events(raw.events)
     txns = S.stage_transactions(raw.transactions)
-    activity = A.user_activity(users, A.user_event_rollup(events), A.user_transaction_rollup(txns))
+    txn_rollup = A.user_transaction_rollup(txns)
+    activity = A.user_activity(users, A.user_event_rollup(events), txn_rollup)
     for name, df in (("stg_users", users), ("stg_events", events),
                      ("stg_transactions", txns), ("int_user_activity", activity)):
         materialize(spark, df, name, "view", root)
 
-    built = activity.persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass over events gives every user's activity and open dates; the
+    # four user-based marts are all cut from it, so it is persisted once.
+    rollup = A.user_event_rollup(events, with_open_dates=True)
+    facts = (A.user_activity(users, rollup, txn_rollup, keep=("open_dates",))
+             .select("*", *R.retention_flags()).drop("open_dates")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        retention = R.user_retention(users, A.user_open_dates(raw.events))
+        user_cols = activity.columns
+        retention = facts.select("user_id", "signup_date",
+                                 F.trunc("signup_date", "month").alias("signup_month"),
+                                 "acquisition_channel", "platform", "region", "activated_7d",
+                                 *R.BANDS)
         marts = {
             "mart_user_retention": retention,
-            "mart_funnel": K.funnel(built),
-            "mart_kpi_monthly": K.kpi_monthly(built, retention),
-            "mart_user_segments": G.user_segments(built, as_of=jobs.SEGMENT_AS_OF),
+            "mart_funnel": K.funnel(facts),
+            "mart_kpi_monthly": K.kpi_monthly_from_facts(facts),
+            "mart_user_segments": G.user_segments(facts.select(*user_cols), as_of=jobs.SEGMENT_AS_OF),
             "mart_experiment_readout": E.experiment_readout(
                 S.stage_assignments(raw.assignments), raw.events, txns),
         }
         run_concurrently([lambda n=n, df=df: materialize(spark, df, n, "table", root)
                           for n, df in marts.items()])
     finally:
-        built.unpersist()
+        facts.unpersist()
 
     rows = [spark.table(n).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(n).alias("relation"), F.lit(kind).alias("kind"), "rows")
