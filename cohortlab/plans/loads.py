@@ -242,8 +242,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
     Values keep their spaces (Spark trims them on write by default), and
     doubles are printed with every digit needed to read them back exactly.
+    The single file comes from moving the finished, small result into one
+    partition, so the work that produces it keeps its parallelism.
     """
-    (df.coalesce(1).write.mode("overwrite").options(**TB.CSV_OPTIONS).csv(path))
+    df.repartition(1).write.mode("overwrite").options(**TB.CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

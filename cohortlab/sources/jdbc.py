@@ -47,7 +47,11 @@ def read_table(spark: SparkSession, table: str, settings: dict[str, str], key: s
 
 def replace_table(df: DataFrame, table: str, settings: dict[str, str], batch_size: int = 10000,
                   max_connections: int = 16) -> None:
-    """Replace a table's rows: truncate, then insert in batches."""
-    (df.coalesce(max_connections).write.format("jdbc").options(**settings)
+    """Replace a table's rows: truncate, then insert in batches.
+
+    ``numPartitions`` caps the concurrent connections; Spark merges
+    partitions only when there are more than that.
+    """
+    (df.write.format("jdbc").options(**settings)
        .option("dbtable", table).option("truncate", True).option("batchsize", batch_size)
-       .mode("overwrite").save())
+       .option("numPartitions", max_connections).mode("overwrite").save())
