@@ -281,27 +281,51 @@ EVENT_TABLE_SCHEMA = T.StructType([
 ])
 
 
+MERGED_EVENT_SCHEMA = T.StructType(
+    [f for f in EVENT_TABLE_SCHEMA.fields if f.name != "event_date"]
+    + [T.StructField("event_date", T.DateType()), T.StructField("load_id", T.StringType())])
+
+
 def read_event_table(spark: SparkSession, root: str) -> DataFrame:
-    """The merged event table: every load partition, without the load column."""
-    schema = T.StructType(EVENT_TABLE_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
-    return spark.read.schema(schema).parquet(root).drop("load_id")
+    """The merged event table: every date and load partition, staged columns only."""
+    return (spark.read.schema(MERGED_EVENT_SCHEMA).parquet(root)
+            .select(*[f.name for f in EVENT_TABLE_SCHEMA.fields]))
+
+
+def write_event_partitions(df: DataFrame, root: str, load_id: str) -> None:
+    """Write staged events as ``event_date=<d>/load_id=<id>`` partitions of the table.
+
+    Dynamic partition overwrite replaces exactly the (date, load) partitions
+    the rows fall in, and leaves every other partition alone.
+    """
+    (df.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields]).withColumn("load_id", F.lit(load_id))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("event_date", "load_id").parquet(root))
 
 
 def merge_new_events(spark: SparkSession, root: str, delivery: DataFrame, load_id: str) -> None:
     """Insert the delivery's events whose event_id the table does not hold yet.
 
-    Each load owns the partition ``load_id=<id>`` and is compared with every
-    other partition, so rerunning or resuming a load rewrites its own
-    partition with the same rows, and no event_id is ever stored twice.
-    Only the event_id column of the existing table is scanned.
+    The table is partitioned by event date and then by load.  Copies of an
+    event share its timestamp and so its date, so the delivery is compared
+    only with the existing partitions of the dates it contains (a list
+    bounded by the calendar), and only their event_id column is read.  The
+    load's own partitions are left out of the comparison, so rerunning or
+    resuming a load rewrites them with the same rows and no event_id is ever
+    stored twice.
     """
     staged = S.stage_events(delivery)
-    schema = T.StructType(EVENT_TABLE_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
-    existing = (spark.read.schema(schema).parquet(root)
-                .where(F.col("load_id") != F.lit(load_id)).select("event_id"))
-    new = staged.join(existing, "event_id", "left_anti")
-    (new.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields])
-        .write.mode("overwrite").parquet(f"{root}/load_id={load_id}"))
+    dates = [r["event_date"] for r in staged.select("event_date").distinct().collect()]
+    if not dates:
+        return
+    on_dates = F.col("event_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        on_dates = on_dates | F.col("event_date").isNull()
+    existing = (spark.read.schema(MERGED_EVENT_SCHEMA).parquet(root)
+                .where(on_dates & (F.col("load_id") != F.lit(load_id)))
+                .select("event_date", "event_id"))
+    new = staged.join(existing, ["event_date", "event_id"], "left_anti")
+    write_event_partitions(new, root, load_id)
 
 
 USER_SCHEMA = TB.SCHEMAS[TB.USERS]

@@ -148,11 +148,12 @@ def test_incremental_merge_is_idempotent_and_resumes(spark, odd_dir, root):
     from cohortlab.operators.staging import stage_events
     events = TB.read_table(spark, odd_dir, TB.EVENTS)
     staged = stage_events(events)
-    staged.where("event_ts < timestamp_ntz'2025-07-01 00:00:00'").write.parquet(
-        os.path.join(root, "load_id=initial"))
-    # A stop part-way: half of the new rows already written to the load's partition.
-    staged.where("event_ts >= timestamp_ntz'2025-07-01 00:00:00'").sample(0.5, seed=1).write.parquet(
-        os.path.join(root, "load_id=next"))
+    loads.write_event_partitions(staged.where("event_ts < timestamp_ntz'2025-07-01 00:00:00'"),
+                                 root, "initial")
+    # A stop part-way: half of the new rows already written to the load's partitions.
+    loads.write_event_partitions(
+        staged.where("event_ts >= timestamp_ntz'2025-07-01 00:00:00'").sample(0.5, seed=1),
+        root, "next")
     loads.merge_new_events(spark, root, events, "next")
     loads.merge_new_events(spark, root, events, "next")
     merged = loads.read_event_table(spark, root)
