@@ -296,9 +296,13 @@ def write_event_partitions(df: DataFrame, root: str, load_id: str) -> None:
     """Write staged events as ``event_date=<d>/load_id=<id>`` partitions of the table.
 
     Dynamic partition overwrite replaces exactly the (date, load) partitions
-    the rows fall in, and leaves every other partition alone.
+    the rows fall in, and leaves every other partition alone.  Rows are
+    rebalanced on the date first, so each date is written as a few files
+    (adaptive execution splits a date that is very large) rather than one
+    small file per task and date.
     """
     (df.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields]).withColumn("load_id", F.lit(load_id))
+       .hint("rebalance", "event_date")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date", "load_id").parquet(root))
 
