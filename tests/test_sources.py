@@ -45,3 +45,17 @@ def test_jdbc_settings_report_every_missing_variable():
     s = jdbc.settings_from_env({"PGHOST": "h", "PGPORT": "5432", "PGDATABASE": "d",
                                 "PGUSER": "u", "PGPASSWORD": "made-up-for-the-test"})
     assert s["url"] == "jdbc:postgresql://h:5432/d?sslmode=require"
+
+
+def test_row_count_check_with_expected_users(spark, odd_dir):
+    from cohortlab.operators import quality as Q
+    raw = TB.RawTables(spark, odd_dir)
+    rows = {r["table_name"]: r for r in Q.check_row_counts(raw).collect()}
+    distinct_users = rows[TB.USERS]["distinct_keys"]
+    assert all(r["passed"] for r in rows.values())
+    ok = {r["table_name"]: r["passed"]
+          for r in Q.check_row_counts(raw, expected_users=distinct_users).collect()}
+    bad = {r["table_name"]: r["passed"]
+           for r in Q.check_row_counts(raw, expected_users=distinct_users + 1).collect()}
+    assert ok[TB.USERS] is True and bad[TB.USERS] is False
+    assert bad[TB.EVENTS] is True
