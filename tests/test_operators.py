@@ -192,7 +192,7 @@ def test_resurrected_needs_a_long_gap_in_the_recent_window(spark):
     assert got == [(1, D(2026, 1, 5), 65)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_approx_dau_within_five_percent(spark, scale):
     from cohortlab.plans import jobs
     from tests.conftest import data_root
