@@ -46,6 +46,8 @@ class ByteTokenizer:
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.leads = np.zeros(max(ranks.values()) + 1, bool)
+        self.leads[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[int, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
@@ -97,12 +99,11 @@ class ByteTokenizer:
         different, sample, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        known, data, runs = self.known, raw.tobytes(), []
-        for h, b, e in zip(different.tolist(), begin[sample].tolist(), end[sample].tolist()):
-            run = known.get(h)
-            if run is None:
-                run = known[h] = self._run(data[b:e])
-            runs.append(run)
+        keys, data = different.tolist(), raw.tobytes()
+        new = [i for i, h in enumerate(keys) if h not in self.known]
+        words = [data[b:e] for b, e in zip(begin[sample[new]].tolist(), end[sample[new]].tolist())]
+        self.known.update(zip([keys[i] for i in new], self._runs(words)))
+        runs = [*map(self.known.__getitem__, keys)]
         sizes = np.fromiter(map(len, runs), np.int64, len(runs))
         flat = np.frombuffer(b"".join(runs), np.uint32)
         sizes //= 4
@@ -111,5 +112,15 @@ class ByteTokenizer:
         place = np.concatenate([[0], np.cumsum(length)])
         return flat[np.repeat(start[word] - place[:-1], length) + np.arange(place[-1])], place
 
-    def _run(self, word: bytes) -> bytes:
-        return self.encoding.encode_to_numpy(word.decode(), disallowed_special=()).astype("<u4").tobytes()
+    def _runs(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word. Words that begin with a space and a letter
+        are encoded in one text, where the split pattern parts them again."""
+        spaced = [w[:1] == b" " and w[1:].decode().isalpha() for w in words]
+        together = self._packed(b"".join(w for w, s in zip(words, spaced) if s))
+        begin = np.append(np.flatnonzero(self.leads[together]), len(together)) * 4
+        data = together.tobytes()
+        cut = map(data.__getitem__, map(slice, begin[:-1].tolist(), begin[1:].tolist()))
+        return [next(cut) if s else self._packed(w).tobytes() for w, s in zip(words, spaced)]
+
+    def _packed(self, word: bytes) -> np.ndarray:
+        return self.encoding.encode_to_numpy(word.decode(), disallowed_special=()).astype("<u4")
