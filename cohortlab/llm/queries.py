@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import decontamination, language, packing, simhash, toxicity
+from cohortlab.llm import (
+    decontamination,
+    language,
+    likelihood,
+    minhash,
+    packing,
+    pages,
+    passages,
+    simhash,
+    substrings,
+    toxicity,
+)
 from cohortlab.llm.corpus import fold, read_table
 
 
@@ -19,7 +30,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of each document that repeat ten words of a benchmark item."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     items = read_table(spark, source_dir, "benchmark").select("item_id", "text")
-    n_hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span[1] - span[0]).cast("long")
+    n_hit = _covered("spans")
     return decontamination.contamination(docs, items).select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
@@ -55,3 +66,53 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MinHash fingerprint of each document, and its likeness to the next
+    document and to an edited copy whose second half begins the next one."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    prints = minhash.with_fingerprint(docs, "text", "fingerprint")
+    rows = minhash.with_next(prints, "doc_id", {"next_text": "text", "next_fingerprint": "fingerprint"})
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    return minhash.with_fingerprint(rows, "edited", "edited_fingerprint").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        minhash.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        minhash.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of each document that lie in strings of 200 bytes found elsewhere too."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return substrings.repeated_substrings(docs).select(
+        "doc_id", "n_bytes", _covered("spans").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of each document; every seventh fold is held out of training."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7) == 2
+    model, words = likelihood.train(docs.where(~held_out).select("text"))
+    return likelihood.score(docs, model, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of 35 words found elsewhere too."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return passages.repeated_passages(docs).select(
+        "doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    found = pages.main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _covered(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
