@@ -58,13 +58,18 @@ def packed(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return low << 8 | high - low
 
 
+def paths(hashes: PrefixHash, low: np.ndarray, high: np.ndarray, anchor: np.ndarray, width: int) -> np.ndarray:
+    """A hash of all that the windows of each run cover, and where its anchor is."""
+    return mix(hashes.spans(low, high + width) + ((anchor - low) << 8 | high - low).astype(np.uint64))
+
+
 def _runs_of(symbols: Symbols, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             values, at = symbols(*utf8(batch["text"]))
             hashes = PrefixHash(values)
             low, high, anchor, key = runs(hashes, at, width)
-            path = mix(hashes.spans(low, high + width) + ((anchor - low) << 8 | high - low).astype(np.uint64))
+            path = paths(hashes, low, high, anchor, width)
             text = np.searchsorted(at, low, "right") - 1
             yield pa.RecordBatch.from_arrays([
                 pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), batch["row"].take(pa.array(text)),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import tasks
-from cohortlab.llm.repeats import packed, repeated_places, runs, spans, with_places
+from cohortlab.llm.repeats import packed, paths, repeated_places, runs, spans, with_places
 from cohortlab.llm.text import PrefixHash, byte_symbols, chunks, utf8
 
 WIDTH = 200
@@ -125,26 +125,31 @@ def _verify(raw: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -
 
 
 def _contexts(anchors, width: int):
-    """The text around each anchor that the filter holds."""
+    """The different texts around each anchor that the filter holds. What
+    repeats whole is known to, so one copy is enough to compare others with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         branching = anchors.value
         for batch in chunks(batches, "text"):
             raw, at = utf8(batch["text"])
-            low, high, anchor, key = runs(PrefixHash(byte_symbols(raw)), at, width)
-            use = branching.levels(key) > 0
+            hashes = PrefixHash(byte_symbols(raw))
+            low, high, anchor, key = runs(hashes, at, width)
+            path, use = np.unique(paths(hashes, low, high, anchor, width), return_index=True)
+            known = branching.levels(key[use]) > 0
+            path, use = path[known], use[known]
             low, high, anchor, key = low[use], high[use], anchor[use], key[use]
             text = np.searchsorted(at, low, "right") - 1
             data = raw.tobytes()
             around = [data[b:e] for b, e in zip(low.tolist(), (high + width).tolist())]
             yield pa.RecordBatch.from_arrays([
-                pa.array(key.view(np.int64)), batch["row"].take(pa.array(text)), pa.array(low - at[text]),
-                pa.array(anchor - low), pa.array(around, pa.binary())], ["anchor", "row", "low", "before", "around"])
+                pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), batch["row"].take(pa.array(text)),
+                pa.array(low - at[text]), pa.array(anchor - low), pa.array(around, pa.binary())],
+                ["anchor", "path", "row", "low", "before", "around"])
     return run
 
 
 def _sort_contexts(width: int, limit: int = 4 << 20):
-    """Repeated windows of texts that arrive in the order of their anchors,
-    some whole anchors at a time."""
+    """Repeated windows of texts that arrive in the order of their anchors and
+    paths, some whole anchors at a time and one text of each path."""
     def solve(table: pa.Table) -> pa.RecordBatch:
         around = table["around"].combine_chunks().cast(pa.large_binary())
         at = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
@@ -161,7 +166,12 @@ def _sort_contexts(width: int, limit: int = 4 << 20):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        seen = None
         for batch in batches:
+            path = batch["path"].to_numpy()
+            new = np.append(seen is None or path[0] != seen, path[1:] != path[:-1]) if len(path) else path.astype(bool)
+            seen = path[-1] if len(path) else seen
+            batch = batch.filter(pa.array(new))
             key = batch["anchor"].to_numpy()
             last = int(np.searchsorted(key, key[-1])) if len(key) else 0
             if sum(b.nbytes for b in held) + batch.nbytes > limit and (last or held and held[-1]["anchor"][-1].as_py() != key[0]):
@@ -177,8 +187,8 @@ def _sort_contexts(width: int, limit: int = 4 << 20):
 def _repeats(docs: DataFrame, width: int) -> DataFrame:
     """Places of all repeated windows of the second column's texts."""
     def open_runs(rows: DataFrame, anchors) -> DataFrame:
-        return (rows.mapInArrow(_contexts(anchors, width), "anchor long, row long, low long, before long, around binary")
-                .repartition(tasks(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
+        return (rows.mapInArrow(_contexts(anchors, width), "anchor long, path long, row long, low long, before long, around binary")
+                .repartition(tasks(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "path")
                 .mapInArrow(_sort_contexts(width), "row long, place long"))
     return repeated_places(docs, _bytes, width, open_runs)
 
