@@ -41,11 +41,6 @@ def is_scan(c: str | Column = "event_name") -> Column:
     return F.coalesce(F.lower(col_(c)) == F.lit(SCAN), F.lit(False))
 
 
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    """Whole calendar days from ``earlier`` to ``later``."""
-    return F.datediff(col_(later), col_(earlier))
-
-
 def ratio(n: str | Column, d: str | Column) -> Column:
     """Unrounded ``n / d`` as a double; NULL when ``d`` is 0 or NULL."""
     return F.try_divide(col_(n).cast("double"), col_(d).cast("double"))
@@ -75,11 +70,6 @@ def rate_difference(n1: str | Column, d1: str | Column, n0: str | Column,
     return (F.signum(num) * F.round(mag, places)).cast("double")
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Rounds a decimal or double half away from zero."""
-    return F.round(col_(c), places)
-
-
 def _erfc(x: Column) -> Column:
     call = F.call_function(
         "try_reflect",

@@ -33,9 +33,10 @@ def campaign_signups(staged_users: DataFrame, campaigns: DataFrame,
                      export_end: str = "2026-03-30") -> DataFrame:
     """Per campaign: signups of its channel while it ran, and their stored activation.
 
-    A running campaign (no end date) counts through ``export_end``.
+    A running campaign (no end date) counts through ``export_end``.  Channels
+    are compared without surrounding spaces on both sides.
     """
-    daily = (staged_users
+    daily = (staged_users.withColumn("acquisition_channel", F.trim("acquisition_channel"))
              .where(F.col("signup_date").isNotNull() & F.col("acquisition_channel").isNotNull())
              .groupBy("signup_date", "acquisition_channel")
              .agg(F.count(F.lit(1)).alias("_n"),

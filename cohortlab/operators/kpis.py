@@ -42,25 +42,6 @@ def monthly_user_kpis(activity: DataFrame, dims=DIMS) -> DataFrame:
                   .alias("gross_transaction_value")))
 
 
-def kpi_monthly(activity: DataFrame, retention: DataFrame, dims=DIMS) -> DataFrame:
-    """Monthly cohort KPI table joined to banded retention by key equality.
-
-    A cohort with a NULL key finds no retention row, so its retention is
-    NULL.  Rates are rounded from exact counts.
-    """
-    k = monthly_user_kpis(activity, dims)
-    r = retention_sums(retention, dims)
-    j = k.join(r, ["month", *dims], "left")
-    return j.select(
-        "month", *dims, "new_users", "activated_users",
-        X.rate("activated_users", "new_users").alias("activation_rate"),
-        "transacting_users",
-        X.rate("transacting_users", "new_users").alias("transaction_conversion_rate"),
-        "completed_transactions",
-        F.round("gross_transaction_value", 2).cast("decimal(38,2)").alias("gross_transaction_value"),
-        *[X.rate(f"_retained_d{n}", "_users").alias(f"d{n}_retention") for n in (1, 7, 14, 30)])
-
-
 def kpi_monthly_from_facts(facts: DataFrame, dims=DIMS) -> DataFrame:
     """``kpi_monthly`` from one frame of users carrying their retention flags.
 

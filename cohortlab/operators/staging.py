@@ -110,16 +110,3 @@ def stage_ledger(rewards: DataFrame) -> DataFrame:
             .select("reward_id", "user_id", "transaction_id", "reward_ts", "points",
                     F.lower("reward_type").alias("reward_type"))
             .distinct())
-
-
-def open_days(events: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, event_date)`` pairs with an app open.
-
-    Works on raw or staged events: copies of one event share user and date,
-    so no de-duplication by event_id is needed, and the aggregate reduces a
-    heavy user to one row per day before the shuffle.
-    """
-    return (events
-            .where(F.col("user_id").isNotNull() & X.is_open("event_name"))
-            .select("user_id", F.to_date("event_ts").alias("event_date"))
-            .distinct())

@@ -22,7 +22,7 @@ g AS (
            count(u.user_id) AS signups,
            count(u.user_id) FILTER (WHERE coalesce(u.activated_7d, false)) AS activated_users
     FROM camps c LEFT JOIN users u
-      ON u.acquisition_channel = c.acquisition_channel
+      ON trim(u.acquisition_channel) = c.acquisition_channel
      AND u.signup_date BETWEEN c.start_date AND coalesce(c.end_date, DATE '2026-03-30')
     GROUP BY ALL
 )

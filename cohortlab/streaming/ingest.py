@@ -2,9 +2,9 @@
 
 Redelivered keys are dropped by Spark's stateful de-duplication on the key,
 with no watermark: the feed promises nothing about lateness, so every key
-seen stays in the state store (RocksDB on a cluster).  Known users are a
-stream-static join against the user export's distinct ids.  Each
-micro-batch writes its clean and quarantined rows to folders named by batch
+seen stays in the state store (RocksDB on a cluster).  Known users are
+looked up within each micro-batch, whatever the size of the user export.
+Each micro-batch writes its clean and quarantined rows to folders named by batch
 id, so a batch replayed after a restart replaces its own output and nothing
 is lost or written twice.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.operators import staging as S
 from cohortlab.streaming.feeds import overwrite_batch, read_feed, run_to_end
 from cohortlab.sources import tables as TB
 
@@ -37,17 +36,38 @@ def _first_reason(cases: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _split_batches(out_root: str, columns: list[str]):
+PARTS = 16
+"""Parts over which the rows of one user are spread in the look-up."""
+
+
+def _with_known(batch: DataFrame, users: DataFrame, key: str) -> DataFrame:
+    """The rows with ``_known``, true for users of the export.
+
+    Streaming batches are planned without adaptive execution, so a user with
+    a large share of the rows is spread by hand: the export meets only the
+    distinct users of each part, and the rows join those part by part.
+    """
+    parted = batch.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(PARTS)))
+    found = (parted.select("user_id", "_part").distinct()
+             .join(_known_users(users), "user_id").select("user_id", "_part", "_known"))
+    return parted.join(found, ["user_id", "_part"], "left").drop("_part")
+
+
+def _split_batches(out_root: str, columns: list[str], users: DataFrame, reason: Column):
+    """Writes each batch's clean and quarantined rows; the key is the first column."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = _with_known(rows, users, columns[0]).select(*columns, reason.alias("_reason"))
+        flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            overwrite_batch(b.where(F.col("_reason").isNull()).select(*columns),
+            overwrite_batch(flagged.where(F.col("_reason").isNull()).select(*columns),
                             f"{out_root}/clean", batch_id)
-            overwrite_batch(b.where(F.col("_reason").isNotNull())
+            overwrite_batch(flagged.where(F.col("_reason").isNotNull())
                             .select(F.col("_reason").alias("reason"), *columns),
                             f"{out_root}/quarantine", batch_id)
         finally:
-            b.unpersist()
+            flagged.unpersist()
+            rows.unpersist()
     return handle
 
 
@@ -86,14 +106,12 @@ def ingest_events(spark: SparkSession, feed_path: str, users: DataFrame, out_roo
     staged = feed.select(
         "event_id", "user_id", "event_ts", F.to_date("event_ts").alias("event_date"),
         F.lower("event_name").alias("event_name")).dropDuplicates(["event_id"])
-    flagged = staged.join(_known_users(users), "user_id", "left")
     reason = _first_reason([
         ("user_id is null", F.col("user_id").isNull()),
         ("unknown user", F.col("_known").isNull()),
         ("event_name is null", F.col("event_name").isNull()),
     ])
-    run_to_end(flagged.select(*EVENT_COLUMNS, reason.alias("_reason")),
-               f"{out_root}/_checkpoint", _split_batches(out_root, EVENT_COLUMNS))
+    run_to_end(staged, f"{out_root}/_checkpoint", _split_batches(out_root, EVENT_COLUMNS, users, reason))
     return _read_batches(spark, f"{out_root}/clean", event_table_schema())
 
 
@@ -110,22 +128,17 @@ def ingest_transactions(spark: SparkSession, feed_path: str, users: DataFrame, o
         F.to_date("transaction_ts").alias("transaction_date"),
         F.col("amount").cast("decimal(12,2)").alias("amount"),
         F.lower("status").alias("status")).dropDuplicates(["transaction_id"])
-    flagged = staged.join(_known_users(users), "user_id", "left")
     reason = _first_reason([
         ("amount is null", F.col("amount").isNull()),
         ("negative amount", F.col("amount") < 0),
         ("status is null", F.col("status").isNull()),
         ("unknown user", F.col("_known").isNull()),
     ])
-    run_to_end(flagged.select(*TRANSACTION_COLUMNS, reason.alias("_reason")),
-               f"{out_root}/_checkpoint", _split_batches(out_root, TRANSACTION_COLUMNS))
+    run_to_end(staged, f"{out_root}/_checkpoint",
+               _split_batches(out_root, TRANSACTION_COLUMNS, users, reason))
     return _read_batches(spark, f"{out_root}/clean", transaction_table_schema())
 
 
 def read_quarantine(spark: SparkSession, out_root: str, schema: T.StructType) -> DataFrame:
     return _read_batches(spark, f"{out_root}/quarantine", schema)
 
-
-def stage_users_for_feed(users_export: DataFrame) -> DataFrame:
-    """The user export as the known-user side of the ingest joins."""
-    return S.users_lowered(users_export)

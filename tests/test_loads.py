@@ -67,7 +67,7 @@ def copy_source(src: str, skip: str | None = None) -> str:
     dst = tempfile.mkdtemp(prefix="source-")
     for t in RAW_TABLES:
         if t != skip:
-            shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+            shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
     return dst
 
 

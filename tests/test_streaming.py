@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlab.plans import jobs
 from cohortlab.plans.reference_sql import reference_sql
 from cohortlab.streaming import ingest, rollups
 from cohortlab.sources import tables as TB
@@ -60,6 +61,15 @@ def run_root():
     return tempfile.mkdtemp(prefix="stream-run-")
 
 
+@pytest.fixture(params=["10m", "-1"])
+def broadcasts(spark, request):
+    """Users small enough to broadcast, and too many for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("broadcasts")
 def test_event_ingest_restart_and_replay(spark, sf_small, run_root):
     landing = os.path.join(run_root, "landing")
     pending = land(sf_small, TB.EVENTS, landing, parts=4, first=2)
@@ -78,6 +88,7 @@ def test_event_ingest_restart_and_replay(spark, sf_small, run_root):
     assert df.join(q, "event_id").count() == 0
 
 
+@pytest.mark.usefixtures("broadcasts")
 def test_transaction_ingest_restart(spark, sf_small, run_root):
     landing = os.path.join(run_root, "landing")
     pending = land(sf_small, TB.TRANSACTIONS, landing, parts=3, first=1)
@@ -110,5 +121,5 @@ def test_user_activity_stream_equals_batch(spark, sf_small, run_root):
     rollups.stream_user_activity(spark, landing, out, max_files_per_trigger=1)
     finish_landing(pending)
     df = rollups.stream_user_activity(spark, landing, out, max_files_per_trigger=1)
-    cols, rows = expected(sf_small, "user_event_rollup", TB.EVENTS, landing)
-    assert_same_rows(df.columns, df.collect(), cols, rows)
+    batch = jobs.user_event_rollup(spark, sf_small)  # redelivered events count once
+    assert_same_rows(df.columns, df.collect(), batch.columns, [tuple(r) for r in batch.collect()])
