@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import expr as X
@@ -397,42 +397,27 @@ def _hash_text(*parts: Column | str) -> Column:
     return F.md5(F.concat_ws(":", *[F.lit(p) if isinstance(p, str) else p for p in parts]))
 
 
-def _hash_prefix(h: Column) -> Column:
-    """The first 15 hex digits of a digest as a 60-bit integer.
-
-    Hex digests of equal length sort like their leading digits, so a prefix
-    bound is an order bound on the whole digest.
-    """
-    return F.conv(F.substring(h, 1, 15), 16, 10).cast("bigint")
-
-
 def sample_eligible_users(staged_users: DataFrame, n: int = 12000,
                           cutoff: str = "2025-10-31", seed: int = 42) -> DataFrame:
     """Seeded sample without replacement of up to ``n`` activated early users.
 
     Users are ranked by the MD5 of ``seed:user_id`` (ties by user_id) and the
-    first ``n`` kept, so the choice does not depend on partitioning.  The
-    digests are uniform, so a bound on their 60-bit prefix that admits about
-    ``1.2 n`` of the pool's users is computed from the pool size; the bound
-    is doubled until at least ``n`` users fall under it, and the exact
-    ordering then runs over those candidates only.  Every user ranked in the
-    first ``n`` has a prefix at or below the bound, so the result is exact,
-    and no task ever merges more than the candidates.
+    first ``n`` kept, so the choice does not depend on partitioning.  Users
+    are first counted per leading four digits of the digest; only groups
+    whose predecessors hold fewer than ``n`` users can reach the sample, so
+    the final ordering runs over little more than ``n`` rows however large
+    the pool is.
     """
     pool = staged_users.where(F.coalesce(F.col("activated_7d"), F.lit(False))
                               & (F.col("signup_date") <= F.lit(cutoff).cast("date")))
-    keyed = pool.select("user_id", _hash_text(str(seed), F.col("user_id").cast("string"))
-                        .alias("_key"))
-    keyed = keyed.withColumn("_prefix", _hash_prefix(F.col("_key")))
-    size = keyed.count()
-    if size <= n:
-        return keyed.select("user_id")
-    top = 2 ** 60
-    bound = min(top, int(top * min(1.0, 1.2 * n / size)) + 1)
-    while bound < top and keyed.where(F.col("_prefix") <= bound).count() < n:
-        bound = min(top, bound * 2)
-    candidates = keyed.where(F.col("_prefix") <= bound)
-    return candidates.orderBy("_key", "user_id").limit(n).select("user_id")
+    keyed = pool.select("user_id", _hash_text(str(seed), F.col("user_id").cast("string")).alias("_key"))
+    keyed = keyed.withColumn("_lead", F.substring("_key", 1, 4))
+    before = Window.orderBy("_lead").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (keyed.groupBy("_lead").count()
+              .select("_lead", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+              .where(F.col("_before") < n).select("_lead"))
+    return (keyed.join(needed, "_lead", "left_semi").orderBy("_key", "user_id").limit(n)
+            .select("user_id"))
 
 
 def assign_variants(audience: DataFrame, experiment_id: str, assigned_at: str,

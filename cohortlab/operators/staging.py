@@ -54,18 +54,19 @@ def stage_events(events: DataFrame) -> DataFrame:
     """One row per event_id with its calendar date and lower-cased name.
 
     Rows sharing an event_id are identical redeliveries, so collapsing
-    equal rows is collapsing event_ids; as a plain distinct it runs as a
-    hash aggregate, combining repeats before the shuffle.
+    equal rows is collapsing event_ids.  The rows are dealt by user and date
+    first: equal rows then share a task, and so do the rows that the user
+    rollups aggregate next, which need no shuffle of their own.
     """
     return (events
             .select(
                 F.col("event_id").cast("bigint").alias("event_id"),
                 F.col("user_id").cast("bigint").alias("user_id"),
                 F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
+                F.to_date("event_ts").alias("event_date"),
                 X.lowered_name("event_name").alias("event_name"))
-            .distinct()
-            .select("event_id", "user_id", "event_ts",
-                    F.to_date("event_ts").alias("event_date"), "event_name"))
+            .repartition("user_id", "event_date")
+            .distinct())
 
 
 def stage_transactions(txns: DataFrame) -> DataFrame:

@@ -59,3 +59,10 @@ def test_kpi_monthly(spark, source):
 def test_source_checks(spark, source):
     """Every table's keys are unique but for one redelivered event."""
     assert found(jobs.check_unique(spark, source)) == {("app_events", "10", 2, 1)}
+
+
+def test_events_are_shuffled_once_by_row_and_once_by_user(spark, source):
+    plan = jobs.user_event_rollup(spark, source)._jdf.queryExecution().sparkPlan().toString()
+    executed = jobs.user_event_rollup(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert executed.count("Exchange hashpartitioning") == 2
