@@ -40,3 +40,23 @@ def reward_redemption_rate(staged_users: DataFrame, ledger: DataFrame,
                F.count_if(earned).cast("bigint").alias("earners"),
                F.count_if(redeemed).cast("bigint").alias("redeemers")))
     return g.withColumn("redemption_rate", X.rate("redeemers", "earners"))
+
+
+CREDITS, DEBITS = ("earned", "bonus"), ("redeemed", "expired")
+
+
+def points_balance(ledger: DataFrame, as_of: str) -> DataFrame:
+    """Points of each member by type through the day ``as_of``, and the balance.
+
+    Takes the raw ledger.  Repeated rows count once, types are compared
+    without case and surrounding spaces, and rows of other types are left out.
+    """
+    kind = F.lower(F.trim("reward_type"))
+    moves = (ledger.where(F.to_date("reward_ts") <= F.lit(as_of).cast("date")).distinct()
+             .withColumn("_kind", kind).where(F.col("_kind").isin(*CREDITS, *DEBITS)))
+    sums = moves.groupBy("user_id").agg(*[
+        F.sum(F.when(F.col("_kind") == k, F.col("points")).otherwise(0)).cast("bigint").alias(f"{k}_points")
+        for k in (*CREDITS, *DEBITS)])
+    balance = (F.col("earned_points") + F.col("bonus_points")
+               - F.col("redeemed_points") - F.col("expired_points"))
+    return sums.withColumn("balance", balance).withColumn("negative_balance", F.col("balance") < 0)

@@ -381,6 +381,11 @@ def reward_redemption_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.reward_redemption_rate(m.users, S.stage_ledger(m.raw.rewards))
 
 
+def reward_points_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's points balance as of 2026-01-15, with negative balances flagged."""
+    return W.points_balance(RawTables(spark, source_dir).rewards, as_of=SEGMENT_AS_OF)
+
+
 # ---------------------------------------------------------------- data quality
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

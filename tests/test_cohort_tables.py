@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from cohortlab.operators import rewards
 from cohortlab.plans import jobs
 from cohortlab.sources import tables as TB
 
@@ -66,3 +67,11 @@ def test_events_are_shuffled_once_by_row_and_once_by_user(spark, source):
     executed = jobs.user_event_rollup(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert executed.count("Exchange hashpartitioning") == 2
+
+
+def test_points_balance(spark):
+    rows = [(1, 1, None, at("2026-01-15", 23), 100, "Earned "), (1, 1, None, at("2026-01-15", 23), 100, "Earned "),
+            (2, 1, None, at("2026-01-01"), -5, "bonus"), (3, 1, None, at("2026-01-02"), 30, "redeemed"), (4, 1, None, at("2026-01-16"), 9, "earned"),
+            (5, 2, None, at("2026-01-02"), 7, " EXPIRED"), (6, 3, None, at("2026-01-02"), 7, None), (7, 3, None, at("2026-01-02"), 7, "gift")]
+    ledger = spark.createDataFrame(rows, TB.SCHEMAS[TB.REWARDS])
+    assert found(rewards.points_balance(ledger, "2026-01-15")) == {(1, 100, -5, 30, 0, 65, False), (2, 0, 0, 0, 7, -7, True)}
