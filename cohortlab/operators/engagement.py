@@ -111,3 +111,29 @@ def approx_monthly_active_users(staged_users: DataFrame, open_dates: DataFrame,
     return (j.select("user_id", *dims, F.explode(months).alias("activity_month"))
              .groupBy("activity_month", *dims)
              .agg(distinct_estimate("user_id", lg_k).alias("mau_estimate")))
+
+
+def user_sessions(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of a user's events that follow each other by at most ``gap_minutes``.
+
+    Events of one clock slot as long as the gap always share a session, so
+    they are reduced to one row first.  What is ordered per user is then
+    bounded by the calendar, however many events a user has.
+    """
+    if gap_minutes < 1 or 1440 % gap_minutes:
+        raise ValueError("the gap must divide a day into whole slots")
+    minute = F.hour("event_ts") * 60 + F.minute("event_ts")
+    slots = (staged_events.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", "event_date", F.floor(minute / gap_minutes).alias("_slot"))
+             .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"), F.count("*").alias("_events")))
+    in_order = Window.partitionBy("user_id").orderBy("_first")
+    pause = F.col("_first") - F.lag("_last").over(in_order)
+    starts = F.coalesce(pause > F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
+    length = F.col("session_end") - F.col("session_start")
+    return (slots.withColumn("_starts", starts.cast("int"))
+            .withColumn("_session", F.sum("_starts").over(in_order))
+            .groupBy("user_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_events").alias("events"))
+            .select("user_id", "session_start", "session_end", "events",
+                    length.cast("interval second").cast("decimal(18,6)").cast("double").alias("duration_seconds")))

@@ -291,6 +291,29 @@ def experiment_sensitivity(arms: DataFrame, planned_mde: float = 0.02, alpha: fl
                     *sensitivity_columns(planned_mde, alpha, power))
 
 
+def experiment_validity(assignments: DataFrame, staged_assignments: DataFrame, events: DataFrame,
+                        days: int = 7, alpha: float = 0.05) -> DataFrame:
+    """Whether each experiment's result can be trusted.
+
+    Arms planned to be even must be of like size, and their users must have
+    opened the app alike in the ``days`` before assignment.  Takes the raw
+    assignments too: users left out of both arms are counted from them.
+    """
+    before = staged_assignments.withColumn("assigned_at", F.col("assigned_at") - F.make_dt_interval(F.lit(days)))
+    opened = post_assignment_activity(before, events, days).select(*KEYS, "retained_7d")
+    arms = arm_summary(staged_assignments.join(opened, KEYS, "left"))
+    exposed = assignments.select(*KEYS).distinct().groupBy("experiment_id").agg(F.count("*").alias("_users"))
+    n_c, n_t = F.col("control_users"), F.col("treatment_users")
+    counts = exposed.join(arms, "experiment_id", "left").fillna(0)
+    tested = counts.select(
+        "experiment_id", "control_users", "treatment_users", (F.col("_users") - n_c - n_t).alias("excluded_users"),
+        X.two_sided_p(F.try_divide(n_c - n_t, F.sqrt(n_c + n_t))).alias("split_p_value"),
+        control_rate().alias("prior_control_rate"), treatment_rate().alias("prior_treatment_rate"),
+        X.two_sided_p(z_stat()).alias("prior_p_value"))
+    differs = (F.col("split_p_value") < alpha) | (F.col("prior_p_value") < alpha)
+    return tested.withColumn("valid", (n_c > 0) & (n_t > 0) & ~F.coalesce(differs, F.lit(False)))
+
+
 # --------------------------------------------------------------------------
 # Guardrails and the scorecard
 # --------------------------------------------------------------------------

@@ -216,3 +216,32 @@ def executive_health(activity: DataFrame, retention: DataFrame | None = None,
         X.ratio("_r30", "_n").alias("d30_retention"),
         F.col("_gtv").cast("decimal(38,2)").alias("gross_transaction_value"),
         share.alias("month_share"))
+
+
+def cohort_lifetime_value(staged_users: DataFrame, staged_txns: DataFrame, observed_until: str,
+                          ages=(30, 60, 90), dims=("acquisition_channel", "platform")) -> DataFrame:
+    """Payers and completed transaction value of each signup cohort by age.
+
+    Value counts from the signup date through ``age_days`` later.  It is NULL
+    where the cohort's last signups had not reached that age by
+    ``observed_until``.  Payments are summed per user and date before they
+    meet the users.
+    """
+    daily = (staged_txns.where(F.col("status") == X.COMPLETED)
+             .groupBy("user_id", "transaction_date").agg(F.sum("amount").alias("_amount")))
+    age = F.datediff("transaction_date", "signup_date")
+    value = (daily.join(staged_users.select("user_id", "signup_date"), "user_id").where(age.between(0, max(ages)))
+             .groupBy("user_id").agg(F.min(age).alias("_first_age"),
+                                     *[F.sum(F.when(age <= n, F.col("_amount"))).alias(f"_value_{n}") for n in ages]))
+    cohorts = (staged_users.join(value, "user_id", "left")
+               .groupBy(X.month_start("signup_date").alias("signup_month"), *dims)
+               .agg(F.count("*").alias("cohort_users"), F.array(*[
+                   F.struct(F.lit(n).alias("age_days"), F.count_if(F.col("_first_age") <= n).alias("paying_users"),
+                            F.coalesce(F.sum(f"_value_{n}"), F.lit(0)).cast("decimal(38,2)").alias("value"))
+                   for n in ages]).alias("_ages")))
+    observed = F.date_add(F.last_day("signup_month"), F.col("age_days")) <= F.lit(observed_until).cast("date")
+    return (cohorts.select("signup_month", *dims, "cohort_users", F.inline("_ages"))
+            .select("signup_month", *dims, "age_days", "cohort_users",
+                    F.when(observed, F.col("paying_users")).alias("paying_users"),
+                    F.when(observed, F.col("value")).alias("gross_transaction_value"),
+                    F.when(observed, X.ratio("value", "cohort_users")).alias("value_per_user")))

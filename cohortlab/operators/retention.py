@@ -77,6 +77,17 @@ def monthly_retention(retention: DataFrame, dims=DIMS) -> DataFrame:
                       for n in (1, 7, 14, 30)])
 
 
+def weekly_cohort_retention(retention: DataFrame, dims=DIMS) -> DataFrame:
+    """Users and banded retention per signup week (its Monday) and dims.
+
+    Rates are unrounded means over all users of the cohort; those who never
+    opened the app, or signed up too recently, count as not retained.
+    """
+    return (retention.groupBy(F.trunc("signup_date", "week").alias("signup_week"), *dims)
+            .agg(F.count(F.lit(1)).alias("cohort_users"),
+                 *[F.avg(flag).alias(flag.replace("retained_", "") + "_retention") for flag in BANDS]))
+
+
 def cohort_retention_exact(staged_users: DataFrame, open_dates: DataFrame,
                            days=(1, 7, 14, 30), dims=DIMS) -> DataFrame:
     """Exact-day retention per signup cohort, in cohort order.

@@ -16,6 +16,7 @@ from cohortlab.operators import diagnostics as D
 from cohortlab.operators import engagement as N
 from cohortlab.operators import experiments as E
 from cohortlab.operators import kpis as K
+from cohortlab.operators import lifecycle as L
 from cohortlab.operators import quality as Q
 from cohortlab.operators import retention as R
 from cohortlab.operators import rewards as W
@@ -429,3 +430,39 @@ def campaign_signups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signups and stored activation credited to each campaign while it ran."""
     m = Model(spark, source_dir)
     return C.campaign_signups(m.users, m.raw.campaigns, export_end=EXPORT_END)
+
+
+# ---------------------------------------------------------------- members and cohorts
+
+def member_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First payment, redemption and return of each user, and where they stopped."""
+    m = Model(spark, source_dir)
+    return L.member_milestones(m.users, m.open_dates, m.transactions, m.raw.rewards)
+
+
+def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each monthly active user to go dormant in the next 30 days."""
+    m = Model(spark, source_dir)
+    return L.churn_risk(m.users, m.open_dates, as_of=SEGMENT_AS_OF)
+
+
+def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each user: events at most 30 minutes apart."""
+    return N.user_sessions(Model(spark, source_dir).events)
+
+
+def weekly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Banded retention per signup week, channel and platform."""
+    return R.weekly_cohort_retention(Model(spark, source_dir).retention)
+
+
+def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction value per signed-up user 30, 60 and 90 days after signup."""
+    m = Model(spark, source_dir)
+    return K.cohort_lifetime_value(m.users, m.transactions, observed_until=EXPORT_END)
+
+
+def experiment_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arm sizes and earlier app return of each experiment, tested for balance."""
+    m = Model(spark, source_dir)
+    return E.experiment_validity(m.raw.assignments, m.assignments, m.raw.events)
