@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.repeats import packed, repeated_places, runs, spans, with_places
+from cohortlab.llm.repeats import first_of_each, packed, repeated_places, runs, spans, with_places
 from cohortlab.llm.text import PrefixHash, chunks, mix, utf8, word_hashes
 
 WIDTH = 35
@@ -34,10 +34,12 @@ def _edges(anchors, width: int):
             low, key, size = low[use], key[use], (high - low + 1)[use]
             start = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
             text = np.searchsorted(at, start, "right") - 1
+            row = batch["row"].to_numpy()[text]
+            edge = mix(hashes.spans(start, start + width))
+            known, edge = first_of_each(edge, row, edge)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(key, size).view(np.int64)), pa.array(mix(hashes.spans(start, start + width)).view(np.int64)),
-                batch["row"].take(pa.array(text)), pa.array(packed(start - at[text], start - at[text]))],
-                ["anchor", "edge", "row", "place"])
+                pa.array(edge.view(np.int64)), pa.array(row), pa.array(packed(start - at[text], start - at[text])), pa.array(known)],
+                ["edge", "row", "place", "known"])
     return run
 
 
@@ -55,9 +57,9 @@ def repeated_passages(docs: DataFrame, *, width: int = WIDTH) -> DataFrame:
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def open_runs(rows: DataFrame, anchors) -> DataFrame:
-        edges = rows.mapInArrow(_edges(anchors, width), "anchor long, edge long, row long, place long")
-        used = F.count("*").over(Window.partitionBy("anchor", "edge"))
-        return edges.withColumn("used", used).where("used > 1").select("row", "place")
+        edges = rows.mapInArrow(_edges(anchors, width), "edge long, row long, place long, known boolean")
+        used = F.count("*").over(Window.partitionBy("edge"))
+        return edges.withColumn("used", used).where("known or used > 1").select("row", "place")
 
     places = repeated_places(docs, word_hashes, width, open_runs)
     schema = f"key {docs.schema['key'].dataType.simpleString()}, n_words long, spans array<array<long>>, kept string"

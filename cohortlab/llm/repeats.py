@@ -63,6 +63,19 @@ def paths(hashes: PrefixHash, low: np.ndarray, high: np.ndarray, anchor: np.ndar
     return mix(hashes.spans(low, high + width) + ((anchor - low) << 8 | high - low).astype(np.uint64))
 
 
+def first_of_each(content: np.ndarray, row: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which contents occur again among these, and keys that spread the copies.
+
+    One of each keeps its ``key`` to be compared with other batches. The rest
+    are known to recur and get keys of their own, so that a passage which a
+    third of the corpus repeats does not end in one task.
+    """
+    _, first, of, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    spread = mix(row.view(np.uint64) + np.arange(len(row), dtype=np.uint64))
+    spread[first] = key[first]
+    return count[of] > 1, spread
+
+
 def _runs_of(symbols: Symbols, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -71,9 +84,11 @@ def _runs_of(symbols: Symbols, width: int):
             low, high, anchor, key = runs(hashes, at, width)
             path = paths(hashes, low, high, anchor, width)
             text = np.searchsorted(at, low, "right") - 1
+            row = batch["row"].to_numpy()[text]
+            known, key = first_of_each(path, row, key)
             yield pa.RecordBatch.from_arrays([
-                pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), batch["row"].take(pa.array(text)),
-                pa.array(packed(low - at[text], high - at[text]))], ["anchor", "path", "row", "place"])
+                pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), pa.array(row),
+                pa.array(packed(low - at[text], high - at[text])), pa.array(known)], ["anchor", "path", "row", "place", "known"])
     return run
 
 
@@ -91,10 +106,11 @@ def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Ca
     anchors. The filter may let others pass, which adds work and no error.
     """
     rows = identified(docs)
-    found = rows.mapInArrow(_runs_of(symbols, width), "anchor long, path long, row long, place long")
+    found = rows.mapInArrow(_runs_of(symbols, width), "anchor long, path long, row long, place long, known boolean")
     by_path, whole = Window.partitionBy("anchor").orderBy("path"), Window.partitionBy("anchor")
+    same = [F.coalesce(F.col("path") == other.over(by_path), F.lit(False)) for other in (F.lag("path"), F.lead("path"))]
     found = stored(found.select(
-        "*", ((F.col("path") == F.lag("path").over(by_path)) | (F.col("path") == F.lead("path").over(by_path))).alias("again"),
+        "anchor", "row", "place", (F.col("known") | same[0] | same[1]).alias("again"),
         (F.min("path").over(whole) != F.max("path").over(whole)).alias("branches")).where("again or branches"), "repeats")
     branching = found.where("branches").groupBy("anchor").count().select(F.col("anchor").alias("key"), F.lit(1).cast("long").alias("count"))
     anchors = count_filter(branching, depth_for(found.where("branches").count()))
