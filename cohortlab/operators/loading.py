@@ -5,8 +5,8 @@ constraint it breaks.  Checks that need other rows are done on reduced
 frames: conflicting keys from a per-key count (map-side combined, so a hot
 key is one row per task), and orphaned foreign keys from the distinct child
 keys anti-joined to the loaded parent keys.  The flags then come back to
-the rows through joins on small key sets, which adaptive execution turns
-into broadcasts when their measured size allows.
+the rows through joins.  Rows of one parent are spread over several tasks
+there, and rows with a NULL key over all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cohortlab.sources import tables as T
 
 ACCEPTED_VARIANTS = ["control", "treatment"]
-
+SPREAD = 32
+"""Tasks that share the rows of one parent key."""
 
 
 def row_checks(table: str) -> list[tuple[str, Column]]:
@@ -61,15 +62,20 @@ def classify(raw: DataFrame, table: str, parents: dict[str, DataFrame] | None =
     conflicts = (rows.where(nonnull_key).groupBy(*keys).count()
                  .where(F.col("count") > 1).select(*keys, F.lit(True).alias("_conflict")))
     flagged = rows.join(conflicts, keys, "left")
+    part = F.pmod(F.xxhash64(*keys), F.lit(SPREAD)).cast("int")
     for column, parent_keys in parents.items():
-        flagged = flagged.join(_orphans(rows, column, parent_keys), column, "left")
+        orphans = (_orphans(rows, column, parent_keys).withColumnRenamed(column, "_parent")
+                   .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+        # A NULL gets a number of its own instead of a partner; it is no orphan.
+        flagged = (flagged.withColumn("_parent", F.coalesce(column, F.xxhash64(*keys))).withColumn("_part", part)
+                   .join(orphans, ["_parent", "_part"], "left").drop("_parent", "_part"))
     nullable = T.NULLABLE.get(table, ())
     cases = [(f"{c} is null", F.col(c).isNull()) for c in cols if c not in nullable]
     cases.append(("key held by several distinct rows", F.col("_conflict")))
     cases += row_checks(table)
     for column in parents:
         ref = "user" if column == "user_id" else column.replace("_id", "")
-        cases.append((f"unknown {ref}", F.col(f"_orphan_{column}")))
+        cases.append((f"unknown {ref}", F.col(column).isNotNull() & F.col(f"_orphan_{column}")))
     return flagged.select(*cols, _first_reason(cases).alias("_reason"))
 
 

@@ -61,10 +61,10 @@ def check_declared_types(spark: SparkSession, source_dir: str) -> None:
 
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, VersionedTable]:
-    out = {name: VersionedTable(spark, f"{root}/{name}", schema)
-           for name, schema in TB.SCHEMAS.items()}
-    out["quarantine"] = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    return out
+    """The six tables and the quarantine, which become current by one commit."""
+    schemas = TB.SCHEMAS | {"quarantine": QUARANTINE_SCHEMA}
+    return {name: VersionedTable(spark, f"{root}/{name}", schema, commits=f"{root}/_commits")
+            for name, schema in schemas.items()}
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
     check_declared_types(spark, source_dir)
     raw = TB.RawTables(spark, source_dir)
     targets = warehouse_tables(spark, root)
-    version = max([t.latest() or 0 for t in targets.values()] + [0]) + 1
+    version = (targets[TB.USERS].latest() or 0) + 1
 
     def load(name: str) -> None:
         # Children check their foreign keys against the parent rows already
@@ -107,8 +107,7 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
         for t in targets.values():
             t.discard(version)
         raise RuntimeError("load rejected: no user or no event passed validation")
-    for t in targets.values():
-        t.commit(version)
+    targets[TB.USERS].commit(version)  # and with it every other table
     return load_summary(spark, source_dir, root)
 
 
@@ -169,7 +168,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
     """Publish a result as a view (lazy, recomputed when read) or a table.
 
     A table is written as a new committed version under ``root/name`` and
-    the catalog entry is pointed at it, so readers switch in one step.
+    the catalog entry is pointed at it, so readers switch in one step.  Only a
+    table whose columns changed is dropped and created anew.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
@@ -178,7 +178,11 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
         raise ValueError("kind must be 'view' or 'table'")
     t = VersionedTable(spark, f"{root}/{name}", df.schema)
     v = t.replace(df)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{t.version_path(v)}'")
+            return
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{t.version_path(v)}'")
 
 

@@ -13,7 +13,10 @@ them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
@@ -56,12 +59,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class VersionedTable:
-    """One logical table stored as committed, immutable versions."""
+    """One logical table stored as committed, immutable versions.
+
+    Tables given the same ``commits`` folder share their markers: one commit
+    makes a version of all of them current at once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, commits: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.commits = (commits or root).rstrip("/")
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -69,10 +77,10 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
         out = []
-        for name in child_names(self.spark, self.root):
+        for name in child_names(self.spark, self.commits):
             if name.startswith("version="):
                 v = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self.version_path(v)}/{MARKER}"):
+                if path_exists(self.spark, f"{self.commits}/{name}/{MARKER}"):
                     out.append(v)
         return sorted(out)
 
@@ -105,7 +113,7 @@ class VersionedTable:
           .parquet(f"{self.version_path(version)}/{part}")
 
     def commit(self, version: int) -> None:
-        touch(self.spark, f"{self.version_path(version)}/{MARKER}")
+        touch(self.spark, f"{self.commits}/version={version}/{MARKER}")
 
     def discard(self, version: int) -> None:
         """Remove a version this run wrote but did not commit."""
@@ -120,3 +128,37 @@ class VersionedTable:
         self.write(df, version)
         self.commit(version)
         return version
+
+
+class KeyedTable:
+    """One row per key, stored as changes since the last full version.
+
+    An upsert writes only the rows that changed.  After ``merge_every`` of
+    them the newest rows are written out as a full version, so reads stay
+    short.  Repeating an upsert rewrites its own version with the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], merge_every: int = 10):
+        self.full = VersionedTable(spark, f"{root}/full", schema)
+        self.changes = VersionedTable(spark, f"{root}/changes", schema)
+        self.keys = keys
+        self.merge_every = merge_every
+
+    def _open_changes(self) -> list[int]:
+        merged = self.full.latest()
+        return [v for v in self.changes.versions() if merged is None or v > merged]
+
+    def read(self) -> DataFrame:
+        """The newest row of each key."""
+        names = self.full.schema.names
+        parts = [self.full.read().withColumn("_version", F.lit(-1))]
+        parts += [self.changes.read(v).withColumn("_version", F.lit(v)) for v in self._open_changes()]
+        newest = (reduce(DataFrame.unionByName, parts).groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*names), "_version").alias("_row")))
+        return newest.select(*[F.col("_row")[n].alias(n) for n in names])
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Set the rows of their keys; versions rise from one upsert to the next."""
+        self.changes.replace(rows, version)
+        if len(self._open_changes()) >= self.merge_every:
+            self.full.replace(self.read(), version)

@@ -2,10 +2,9 @@
 
 Both are Spark stateful aggregations in update mode: the state store holds
 the running result per key, and each micro-batch emits only the keys it
-changed.  ``foreachBatch`` upserts those rows into a versioned table: the
-version written for batch ``n`` is the version of batch ``n - 1`` with the
-changed keys replaced, so replaying a batch after a restart rewrites the
-same version.
+changed.  ``foreachBatch`` writes just those rows as version ``n`` of a keyed
+table, so a batch costs what it changes, and replaying it after a restart
+rewrites the same version.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions import expr as X
-from cohortlab.sources.versioned import VersionedTable
+from cohortlab.sources.versioned import KeyedTable
 from cohortlab.streaming.feeds import read_feed, run_to_end
 from cohortlab.sources import tables as TB
 
@@ -32,15 +31,10 @@ USER_ROLLUP_SCHEMA = T.StructType([
 ])
 
 
-def _upsert_into(table: VersionedTable, keys: list[str]):
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in table.versions() if v < batch_id]
-        base = (table.read(earlier[-1]) if earlier
-                else table.spark.createDataFrame([], table.schema))
-        rows = changed.select(*[f.name for f in table.schema.fields])
-        merged = base.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        table.replace(merged, batch_id)
-    return handle
+def _keep_current(table: KeyedTable, rollup: DataFrame, checkpoint: str) -> DataFrame:
+    """Upsert every batch's changed keys into the table, and return its rows."""
+    run_to_end(rollup, checkpoint, table.upsert, output_mode="update")
+    return table.read()
 
 
 def stream_daily_active_users(spark: SparkSession, feed_path: str, out_root: str,
@@ -56,10 +50,8 @@ def stream_daily_active_users(spark: SparkSession, feed_path: str, out_root: str
               .select(F.to_date("event_ts").alias("event_date"), "user_id")
               .dropDuplicates(["event_date", "user_id"])
               .groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("dau")))
-    table = VersionedTable(spark, f"{out_root}/daily_active_users", DAU_SCHEMA)
-    run_to_end(counts, f"{out_root}/_checkpoint", _upsert_into(table, ["event_date"]),
-               output_mode="update")
-    return table.read()
+    table = KeyedTable(spark, f"{out_root}/daily_active_users", DAU_SCHEMA, ["event_date"])
+    return _keep_current(table, counts, f"{out_root}/_checkpoint")
 
 
 def stream_user_activity(spark: SparkSession, feed_path: str, out_root: str,
@@ -82,7 +74,5 @@ def stream_user_activity(spark: SparkSession, feed_path: str, out_root: str,
                    F.collect_set(F.to_date("event_ts")).alias("_days"))
               .select("user_id", "first_app_open_at", "last_app_open_at", "app_open_count",
                       "receipt_scan_count", F.size("_days").cast("bigint").alias("active_days")))
-    table = VersionedTable(spark, f"{out_root}/user_event_rollup", USER_ROLLUP_SCHEMA)
-    run_to_end(rollup, f"{out_root}/_checkpoint", _upsert_into(table, ["user_id"]),
-               output_mode="update")
-    return table.read()
+    table = KeyedTable(spark, f"{out_root}/user_event_rollup", USER_ROLLUP_SCHEMA, ["user_id"])
+    return _keep_current(table, rollup, f"{out_root}/_checkpoint")

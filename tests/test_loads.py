@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators import loading as L
 from cohortlab.plans import jobs, loads
 from cohortlab.plans.reference_sql import reference_sql
 from cohortlab.sources import tables as TB
@@ -162,3 +164,14 @@ def test_incremental_merge_is_idempotent_and_resumes(spark, odd_dir, root):
     assert_same_rows(merged.columns, merged.collect(), cols, rows)
     loads.merge_new_events(spark, root, events, "later")
     assert loads.read_event_table(spark, root).count() == len(rows)
+
+
+def test_null_and_unknown_parents(spark):
+    rows = spark.createDataFrame(
+        [(n, 7, None, dt.datetime(2025, 1, 1), 5, "bonus") for n in range(50)]
+        + [(90, 7, 3, dt.datetime(2025, 1, 1), 5, "earned"), (91, 7, 4, dt.datetime(2025, 1, 1), 5, "earned"),
+           (92, 8, None, dt.datetime(2025, 1, 1), 5, "bonus")], TB.SCHEMAS[TB.REWARDS])
+    parents = {"user_id": spark.createDataFrame([(7,)], "user_id bigint"),
+               "transaction_id": spark.createDataFrame([(3,)], "transaction_id bigint")}
+    got = {r.reward_id: r._reason for r in L.classify(rows, TB.REWARDS, parents).collect()}
+    assert got == dict.fromkeys([*range(50), 90]) | {91: "unknown transaction", 92: "unknown user"}

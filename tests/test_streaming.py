@@ -12,6 +12,7 @@ from cohortlab.plans import jobs
 from cohortlab.plans.reference_sql import reference_sql
 from cohortlab.streaming import ingest, rollups
 from cohortlab.sources import tables as TB
+from cohortlab.sources.versioned import KeyedTable
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -123,3 +124,17 @@ def test_user_activity_stream_equals_batch(spark, sf_small, run_root):
     df = rollups.stream_user_activity(spark, landing, out, max_files_per_trigger=1)
     batch = jobs.user_event_rollup(spark, sf_small)  # redelivered events count once
     assert_same_rows(df.columns, df.collect(), batch.columns, [tuple(r) for r in batch.collect()])
+
+
+def test_keyed_table_writes_changes_and_merges_them(spark, run_root):
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    table = KeyedTable(spark, os.path.join(run_root, "keyed"), schema, ["k"], merge_every=3)
+    batches = [[(1, "a"), (2, "a")], [(2, "b"), (None, "b")], [(3, "c")], [(1, None)]]
+    want = {}
+    for version, rows in enumerate(batches):
+        want |= dict(rows)
+        for _ in range(2):  # a batch may be replayed after a restart
+            table.upsert(spark.createDataFrame(rows, schema), version)
+            assert {r.k: r.v for r in table.read().collect()} == want
+        assert table.changes.read(version).count() == len(rows)
+    assert table.full.versions() == [2]
