@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import stored
-from cohortlab.llm.membership import CountFilter, count_filter, depth_for
+from cohortlab.llm.membership import MAX_SEGMENTS, CountFilter, count_filter, depth_for
 from cohortlab.llm.text import LOWER, chunks, mix, sums_by_text, utf8, word_hashes
 
 MAX_FREQUENT = 500_000
 PRIOR = 100.0
 """Tokens after a word that the single-word estimate counts for."""
 HELD_TOKENS = 2_000_000
+MAX_FILL = 0.5
+"""Share of the filter's bits that may be set; an absent pair then seems present once in eight times."""
 _END, _START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -93,11 +95,15 @@ def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "count"])
 
 
-def train(texts: DataFrame, *, max_frequent: int = MAX_FREQUENT) -> tuple[WordPairs, DataFrame]:
+def train(texts: DataFrame, *, max_frequent: int = MAX_FREQUENT,
+          max_segments: int = MAX_SEGMENTS) -> tuple[WordPairs, DataFrame]:
     """A model of the first column's texts, and the exact count of every word.
 
     All texts count, whatever their number; NULL ones are empty. The frequent
     words are those from the least power of two that leaves ``max_frequent``.
+    The filter grows with the corpus up to ``max_segments`` (128 KB each).
+    Beyond that it leaves out the rarest pairs, which are then estimated from
+    single words; allow more segments for a larger corpus where memory permits.
     """
     rows = texts.select(F.col(texts.columns[0]).alias("text"))
     words = stored(rows.mapInArrow(_count(False), "key long, count long").groupBy("key").agg(F.sum("count").alias("count")), "words")
@@ -114,7 +120,7 @@ def train(texts: DataFrame, *, max_frequent: int = MAX_FREQUENT) -> tuple[WordPa
     n_tokens = sum(s.tokens for s in sizes)
     pairs = rows.mapInArrow(_count(True), "key long, count long")
     model = WordPairs(n_tokens, sum(s.words for s in sizes), keys[order], common["count"].to_numpy()[order],
-                      count_filter(pairs.union(words), depth_for(n_tokens)))
+                      count_filter(pairs.union(words), depth_for(n_tokens, max_segments), max_fill=MAX_FILL))
     return model, words
 
 

@@ -4,13 +4,16 @@ A key seen c times is entered once for each level up to 1 + log2(c), so a
 lookup probes level after level until one is missing. It never reports less
 than the level entered; now and then it reports more. The filter consists of
 segments chosen by the key's leading bits, so tasks build it independently,
-and its size is bounded whatever the corpus holds.
+and its size is bounded whatever the corpus holds. Where not all keys fit, a
+segment can leave out the rarest ones and so stay right about the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from cohortlab.llm.text import mix
 
 SEGMENT = 20  # log2 of a segment's bits
 MAX_SEGMENTS = 512
-"""64 MB in all. More keys than that holds raise the rate of false reports."""
+"""64 MB in all, unless the caller allows more."""
 BITS_PER_KEY = 10
 _LEVEL = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -38,7 +41,7 @@ class CountFilter:
         level = np.zeros(len(keys), np.int64)
         left = np.arange(len(keys))
         while len(left):
-            segment = (keys[left] >> np.uint64(64 - self.depth)).astype(np.int64) << SEGMENT if self.depth else 0
+            segment = (keys[left] >> np.uint64(64 - self.depth)).astype(np.int64) << SEGMENT
             present = np.ones(len(left), bool)
             for place in _places(keys[left], level[left].astype(np.uint64)):
                 at = segment + place
@@ -61,38 +64,57 @@ def _places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
         yield (h >> np.uint64(shift) & np.uint64((1 << SEGMENT) - 1)).astype(np.int64)
 
 
-def depth_for(keys: int) -> int:
-    """log2 of the segments for about so many keys."""
-    return min(MAX_SEGMENTS.bit_length() - 1, ceil(keys * BITS_PER_KEY / (1 << SEGMENT)).bit_length())
+def depth_for(keys: int, max_segments: int = MAX_SEGMENTS) -> int:
+    """log2 of the segments, two at least, for about so many keys."""
+    return max(1, min(max_segments.bit_length() - 1, ceil(keys * BITS_PER_KEY / (1 << SEGMENT)).bit_length()))
 
 
 def segment_of(key: str, depth: int) -> Column:
-    return F.expr(f"shiftrightunsigned({key}, {64 - depth})") if depth else F.lit(0).cast("long")
+    return F.expr(f"shiftrightunsigned({key}, {64 - depth})")
 
 
-def count_filter(counts: DataFrame, depth: int) -> CountFilter:
+def count_filter(counts: DataFrame, depth: int, *, max_fill: float = 1.0) -> CountFilter:
     """The filter of ``key`` (long) and ``count`` (long); rows that repeat a
-    key add up. Counts of a key meet in the task that builds its segment."""
+    key add up. Counts of a key meet in the task that builds its segment.
+
+    A segment takes its keys from the highest level down. It stops before a
+    level that would set more than ``max_fill`` of its bits; keys of that
+    level and below are then absent. By default every key is entered, and too
+    many of them only raise the rate of false reports.
+    """
     rows = (counts.select(segment_of("key", depth).alias("segment"), "key", "count")
             .repartition(tasks(counts.sparkSession), "segment")
-            .groupBy("segment", "key").agg(F.sum("count").alias("count")))
-    built = rows.mapInArrow(_fill, "segment long, bits binary").toArrow()
+            .groupBy("segment", "key").agg(F.sum("count").alias("count"))
+            .select("segment", F.length(F.bin("count")).alias("level"), "key")
+            .sortWithinPartitions("segment", F.desc("level")))
+    built = rows.mapInArrow(_fill(max_fill), "segment long, bits binary").toArrow()
     return CountFilter(dict(zip(built["segment"].to_pylist(), built["bits"].to_pylist())), depth)
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments: dict[int, np.ndarray] = {}
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Segment, level and keys of rows that stand together in a batch."""
     for batch in batches:
-        segment, keys = batch["segment"].to_numpy(), batch["key"].to_numpy().view(np.uint64)
-        order = np.argsort(segment, kind="stable")
-        segment, keys = segment[order], keys[order]
-        levels = np.log2(batch["count"].to_numpy()[order]).astype(np.int64) + 1
-        cuts = np.flatnonzero(np.diff(segment, prepend=-1, append=-1))
-        for begin, end in zip(cuts, cuts[1:]):
-            bits = segments.setdefault(int(segment[begin]), np.zeros(1 << SEGMENT - 3, np.uint8))
-            own, top = keys[begin:end], levels[begin:end]
-            for level in range(top.max()):
-                for at in _places(own[top > level], np.uint64(level)):
-                    np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
-    yield pa.RecordBatch.from_arrays([pa.array([*segments], pa.int64()), pa.array([b.tobytes() for b in segments.values()], pa.binary())],
-                                     ["segment", "bits"])
+        segment, level = batch["segment"].to_numpy(), batch["level"].to_numpy()
+        keys = batch["key"].to_numpy().view(np.uint64)
+        cuts = np.flatnonzero(np.diff(segment, prepend=-1) | np.diff(level, prepend=-1)).tolist()
+        for begin, end in zip(cuts, [*cuts[1:], len(keys)]):
+            yield int(segment[begin]), int(level[begin]), keys[begin:end]
+
+
+def _fill(max_fill: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, rows in groupby(_runs(batches), itemgetter(0)):
+            bits = np.zeros(1 << SEGMENT - 3, np.uint8)
+            for level, same in groupby(rows, itemgetter(1)):
+                fuller = bits.copy()
+                for _, _, keys in same:
+                    for below in range(level):
+                        for at in _places(keys, np.uint64(below)):
+                            np.bitwise_or.at(fuller, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+                    if full := np.bitwise_count(fuller).sum() > max_fill * (1 << SEGMENT):
+                        break
+                if full:
+                    break
+                bits = fuller
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([bits.tobytes()], pa.binary())], ["segment", "bits"])
+    return run
