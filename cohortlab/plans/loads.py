@@ -167,7 +167,8 @@ MARTS = ["mart_user_retention", "mart_funnel", "mart_kpi_monthly", "mart_user_se
 def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root: str) -> None:
     """Publish a result as a view (lazy, recomputed when read) or a table.
 
-    A table is written as a new committed version under ``root/name`` and
+    A table, whose name may begin with a schema, is written as a new
+    committed version under ``root/name`` and
     the catalog entry is pointed at it, so readers switch in one step.  Only a
     table whose columns changed is dropped and created anew.
     """
@@ -186,15 +187,20 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, root:
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{t.version_path(v)}'")
 
 
-def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def build_marts(spark: SparkSession, source_dir: str, root: str | None = None, *,
+                schema: str | None = None) -> DataFrame:
     """Rebuild the staging and intermediate views and the five marts.
 
     Source tests are written first, as a side table, and do not stop the
     build.  The user activity layer feeds three marts, so it is persisted
-    once for the build.  Returns one row per relation with its kind and
-    row count.
+    once for the build.  The mart tables go to ``schema``, which is created
+    if needed, or to the current one; the views belong to the session.
+    Returns one row per relation with its kind and row count.
     """
     root = root or job_dir(spark, "marts", source_dir)
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    table_of = {n: f"{schema}.{n}" if schema else n for n in MARTS}
     raw = TB.RawTables(spark, source_dir)
     tests = Q.validate_sources(raw)
     VersionedTable(spark, f"{root}/source_tests", tests.schema).replace(tests)
@@ -228,12 +234,12 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
             "mart_experiment_readout": E.experiment_readout(
                 S.stage_assignments(raw.assignments), raw.events, txns),
         }
-        run_concurrently([lambda n=n, df=df: materialize(spark, df, n, "table", root)
+        run_concurrently([lambda n=n, df=df: materialize(spark, df, table_of[n], "table", root)
                           for n, df in marts.items()])
     finally:
         facts.unpersist()
 
-    rows = [spark.table(n).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    rows = [spark.table(table_of.get(n, n)).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(n).alias("relation"), F.lit(kind).alias("kind"), "rows")
             for names, kind in ((VIEWS, "view"), (MARTS, "table")) for n in names]
     return _union(rows)

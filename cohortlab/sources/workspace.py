@@ -1,8 +1,8 @@
 """Shared folders for jobs that write: checkpoints, warehouse tables, files.
 
 Every location derives from the session's ``spark.checkpoint.dir``, which a
-cluster points at shared storage.  Only when it is unset (a local session)
-is a folder under the session's warehouse directory taken instead.
+cluster points at shared storage.  A local session may leave it unset; a
+folder under its warehouse directory is taken instead.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def workspace_root(spark: SparkSession) -> str:
     """Root folder for this library's outputs and streaming checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/") + "/" + _SUBDIR
 

@@ -131,6 +131,13 @@ def test_build_marts_matches_queries_and_reruns(spark, sf_small, root):
     assert tests.count() == 14
 
 
+def test_marts_in_a_schema_of_their_own(spark, odd_dir, root):
+    for _ in range(2):
+        loads.build_marts(spark, odd_dir, root, schema="dashboards")
+        assert {t.name for t in spark.catalog.listTables("dashboards") if not t.isTemporary} == set(loads.MARTS)
+    assert rows_of(spark.table("dashboards.mart_funnel")) == rows_of(jobs.funnel(spark, odd_dir))
+
+
 def test_findings_files_read_back_exactly(spark, sf_small, root):
     got = loads.findings_report(spark, sf_small, root)
     cols, rows = duckdb_rows(sf_small, reference_sql("experiment_summary"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from cohortlab.plans.loads import export_csv
 from cohortlab.sources import jdbc
 from cohortlab.sources import tables as TB
+from cohortlab.sources.workspace import workspace_root
 
 
 def test_csv_round_trip_with_declared_schema(spark, odd_dir):
@@ -59,3 +61,14 @@ def test_row_count_check_with_expected_users(spark, odd_dir):
            for r in Q.check_row_counts(raw, expected_users=distinct_users + 1).collect()}
     assert ok[TB.USERS] is True and bad[TB.USERS] is False
     assert bad[TB.EVENTS] is True
+
+
+def test_cluster_needs_a_shared_folder():
+    def session(master, **conf):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master),
+                               conf=SimpleNamespace(get=lambda name, default=None: conf.get(name, default)))
+    shared, local = {"spark.checkpoint.dir": "hdfs:/shared/"}, {"spark.sql.warehouse.dir": "/home/me/warehouse"}
+    assert workspace_root(session("yarn", **shared)) == "hdfs:/shared/cohortlab"
+    assert workspace_root(session("local[4]", **local)) == "/home/me/warehouse/_checkpoints/cohortlab"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace_root(session("yarn", **local))
