@@ -4,8 +4,9 @@ A key seen c times is entered once for each level up to 1 + log2(c), so a
 lookup probes level after level until one is missing. It never reports less
 than the level entered; now and then it reports more. The filter consists of
 segments chosen by the key's leading bits, so tasks build it independently,
-and its size is bounded whatever the corpus holds. Where not all keys fit, a
-segment can leave out the rarest ones and so stay right about the others.
+and a filter too large to hold at once is used in parts. Where its size is
+bounded and not all keys fit, a segment can leave out the rarest ones and so
+stay right about the others.
 """
 
 from __future__ import annotations
@@ -20,28 +21,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import tasks
+from cohortlab.llm.corpus import stored, tasks
 from cohortlab.llm.text import mix
 
 SEGMENT = 20  # log2 of a segment's bits
 MAX_SEGMENTS = 512
-"""64 MB in all, unless the caller allows more."""
+"""64 MB held at once, unless the caller allows more."""
 BITS_PER_KEY = 10
 _LEVEL = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class CountFilter:
-    def __init__(self, segments: dict[int, bytes], depth: int):
+    """The segments numbered ``held`` of a filter, by default all."""
+
+    def __init__(self, segments: dict[int, bytes], depth: int, held: range | None = None):
         empty = bytes(1 << SEGMENT - 3)
         self.depth = depth
-        self.bits = np.frombuffer(b"".join(segments.get(i, empty) for i in range(1 << depth)), np.uint8)
+        self.held = held or range(1 << depth)
+        self.bits = np.frombuffer(b"".join(segments.get(i, empty) for i in self.held), np.uint8)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the segment of each key is held."""
+        segment = keys >> np.uint64(64 - self.depth)
+        return (segment >= self.held.start) & (segment < self.held.stop)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Highest level below which every level of the key is present; 0 if absent."""
         level = np.zeros(len(keys), np.int64)
         left = np.arange(len(keys))
         while len(left):
-            segment = (keys[left] >> np.uint64(64 - self.depth)).astype(np.int64) << SEGMENT
+            segment = (keys[left] >> np.uint64(64 - self.depth)).astype(np.int64) - self.held.start << SEGMENT
             present = np.ones(len(left), bool)
             for place in _places(keys[left], level[left].astype(np.uint64)):
                 at = segment + place
@@ -52,9 +61,12 @@ class CountFilter:
         return level
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the counts that share the key's level: 0, 1, 2.5, 5.5, ..."""
-        level = self.levels(keys)
-        return np.where(level > 0, 0.75 * np.exp2(level) - 0.5, 0.0)
+        return middle(self.levels(keys))
+
+
+def middle(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that share a level: 0, 1, 2.5, 5.5, ..."""
+    return np.where(level > 0, 0.75 * np.exp2(level) - 0.5, 0.0)
 
 
 def _places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
@@ -64,9 +76,10 @@ def _places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
         yield (h >> np.uint64(shift) & np.uint64((1 << SEGMENT) - 1)).astype(np.int64)
 
 
-def depth_for(keys: int, max_segments: int = MAX_SEGMENTS) -> int:
+def depth_for(keys: int, max_segments: int | None = MAX_SEGMENTS) -> int:
     """log2 of the segments, two at least, for about so many keys."""
-    return max(1, min(max_segments.bit_length() - 1, ceil(keys * BITS_PER_KEY / (1 << SEGMENT)).bit_length()))
+    depth = ceil(keys * BITS_PER_KEY / (1 << SEGMENT)).bit_length()
+    return max(1, depth if max_segments is None else min(max_segments.bit_length() - 1, depth))
 
 
 def segment_of(key: str, depth: int) -> Column:
@@ -82,13 +95,31 @@ def count_filter(counts: DataFrame, depth: int, *, max_fill: float = 1.0) -> Cou
     level and below are then absent. By default every key is entered, and too
     many of them only raise the rate of false reports.
     """
+    return _collected(_segments(counts, depth, max_fill), depth, range(1 << depth))
+
+
+def filter_parts(counts: DataFrame, depth: int, max_segments: int = MAX_SEGMENTS) -> Iterator[CountFilter]:
+    """The filter of all keys in parts of at most ``max_segments``, one at a time."""
+    built = _segments(counts, depth, 1.0)
+    if 1 << depth > max_segments:
+        built = stored(built, "filter")
+    for begin in range(0, 1 << depth, max_segments):
+        held = range(begin, min(begin + max_segments, 1 << depth))
+        yield _collected(built.where(F.col("segment").between(held.start, held.stop - 1)), depth, held)
+
+
+def _collected(built: DataFrame, depth: int, held: range) -> CountFilter:
+    found = built.toArrow()
+    return CountFilter(dict(zip(found["segment"].to_pylist(), found["bits"].to_pylist())), depth, held)
+
+
+def _segments(counts: DataFrame, depth: int, max_fill: float) -> DataFrame:
     rows = (counts.select(segment_of("key", depth).alias("segment"), "key", "count")
             .repartition(tasks(counts.sparkSession), "segment")
             .groupBy("segment", "key").agg(F.sum("count").alias("count"))
             .select("segment", F.length(F.bin("count")).alias("level"), "key")
             .sortWithinPartitions("segment", F.desc("level")))
-    built = rows.mapInArrow(_fill(max_fill), "segment long, bits binary").toArrow()
-    return CountFilter(dict(zip(built["segment"].to_pylist(), built["bits"].to_pylist())), depth)
+    return rows.mapInArrow(_fill(max_fill), "segment long, bits binary")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:

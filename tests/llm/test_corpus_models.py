@@ -57,6 +57,17 @@ def test_scores(spark):
     assert K.score(spark.createDataFrame(docs, "doc_id long, text string"), model, words).count() == len(docs)
 
 
+def test_every_pair_counts_in_a_filter_of_several_parts(spark):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(100_000)}" for _ in range(3000)) for _ in range(250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for held in (K.MAX_SEGMENTS, 2):
+        model, words = K.train(docs.select("text"), max_frequent=1000, max_segments=held)
+        scores.append({r.doc_id: r.score for r in K.score(docs, model, words).collect()})
+    assert scores[0] == scores[1]
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(10)
     texts: list[str | None] = []
