@@ -103,7 +103,8 @@ def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Ca
 
     ``open_runs`` finds the repeated windows of runs whose anchor has several
     surroundings; it gets the documents and a broadcast filter of those
-    anchors. The filter may let others pass, which adds work and no error.
+    anchors with the number of their runs. The filter may let others pass or
+    report more runs, which adds work and no error.
     """
     rows = identified(docs)
     found = rows.mapInArrow(_runs_of(symbols, width), "anchor long, path long, row long, place long, known boolean")
@@ -112,7 +113,7 @@ def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Ca
     found = stored(found.select(
         "anchor", "row", "place", (F.col("known") | same[0] | same[1]).alias("again"),
         (F.min("path").over(whole) != F.max("path").over(whole)).alias("branches")).where("again or branches"), "repeats")
-    branching = found.where("branches").groupBy("anchor").count().select(F.col("anchor").alias("key"), F.lit(1).cast("long").alias("count"))
+    branching = found.where("branches").groupBy("anchor").count().select(F.col("anchor").alias("key"), "count")
     anchors = count_filter(branching, depth_for(found.where("branches").count()))
     shared = docs.sparkSession.sparkContext.broadcast(anchors)
     return found.where("again").select("row", "place").union(open_runs(rows, shared))

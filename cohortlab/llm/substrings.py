@@ -6,6 +6,8 @@ other documents continue differently. There the suffixes that begin at the
 anchors are sorted by merging; two suffixes are compared by the hashes of
 their prefixes, where binary search finds how far they agree. Neighbours in
 this order, with the bytes in front of the anchor, tell which windows recur.
+Around an anchor that very many documents share, windows are counted one by one
+instead, so that no task has to hold all its surroundings.
 """
 
 from __future__ import annotations
@@ -14,14 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import tasks
-from cohortlab.llm.repeats import packed, paths, repeated_places, runs, spans, with_places
-from cohortlab.llm.text import PrefixHash, byte_symbols, chunks, utf8
+from cohortlab.llm.repeats import first_of_each, packed, paths, repeated_places, runs, spans, with_places
+from cohortlab.llm.text import PrefixHash, byte_symbols, chunks, mix, utf8
 
 WIDTH = 200
+SORTED_LEVEL = 10
+"""Surroundings are sorted for anchors of fewer than 2**10 runs."""
 
 
 def _bytes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +129,9 @@ def _verify(raw: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -
 
 
 def _contexts(anchors, width: int):
-    """The different texts around each anchor that the filter holds. What
-    repeats whole is known to, so one copy is enough to compare others with."""
+    """The different texts around each anchor that the filter holds with few
+    runs. What repeats whole is known to, so one copy is enough to compare
+    others with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         branching = anchors.value
         for batch in chunks(batches, "text"):
@@ -134,8 +139,9 @@ def _contexts(anchors, width: int):
             hashes = PrefixHash(byte_symbols(raw))
             low, high, anchor, key = runs(hashes, at, width)
             path, use = np.unique(paths(hashes, low, high, anchor, width), return_index=True)
-            known = branching.levels(key[use]) > 0
-            path, use = path[known], use[known]
+            level = branching.levels(key[use])
+            few = (level > 0) & (level <= SORTED_LEVEL)
+            path, use = path[few], use[few]
             low, high, anchor, key = low[use], high[use], anchor[use], key[use]
             text = np.searchsorted(at, low, "right") - 1
             data = raw.tobytes()
@@ -147,6 +153,37 @@ def _contexts(anchors, width: int):
     return run
 
 
+def _windows(anchors, width: int):
+    """Every window around the anchors that the filter holds with many runs,
+    as two independent hashes. Copies within a batch are verified on the bytes.
+    What repeats whole is known to, so one copy of it is enough here too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branching = anchors.value
+        for batch in chunks(batches, "text"):
+            raw, at = utf8(batch["text"])
+            symbols = byte_symbols(raw)
+            hashes = PrefixHash(symbols)
+            low, high, anchor, key = runs(hashes, at, width)
+            _, many = np.unique(paths(hashes, low, high, anchor, width), return_index=True)
+            many = many[branching.levels(key[many]) > SORTED_LEVEL]
+            if not len(many):
+                continue
+            low, size = low[many], (high - low + 1)[many]
+            start = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+            text = np.searchsorted(at, start, "right") - 1
+            row = batch["row"].to_numpy()[text]
+            window = mix(hashes.spans(start, start + width))
+            by = np.argsort(window)
+            same = window[by[1:]] == window[by[:-1]]
+            _verify(raw, start[by[1:]][same], start[by[:-1]][same], np.full(same.sum(), width))
+            other = PrefixHash(mix(symbols)).spans(start, start + width)
+            known, window = first_of_each(window, row, window)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(window.view(np.int64)), pa.array(other.view(np.int64)), pa.array(row),
+                pa.array(packed(start - at[text], start - at[text])), pa.array(known)], ["window", "other", "row", "place", "known"])
+    return run
+
+
 def _sort_contexts(width: int, limit: int = 4 << 20):
     """Repeated windows of texts that arrive in the order of their anchors and
     paths, some whole anchors at a time and one text of each path."""
@@ -187,9 +224,12 @@ def _sort_contexts(width: int, limit: int = 4 << 20):
 def _repeats(docs: DataFrame, width: int) -> DataFrame:
     """Places of all repeated windows of the second column's texts."""
     def open_runs(rows: DataFrame, anchors) -> DataFrame:
+        counted = rows.mapInArrow(_windows(anchors, width), "window long, other long, row long, place long, known boolean")
+        used = F.count("*").over(Window.partitionBy("window", "other"))
+        counted = counted.withColumn("used", used).where("known or used > 1").select("row", "place")
         return (rows.mapInArrow(_contexts(anchors, width), "anchor long, path long, row long, low long, before long, around binary")
                 .repartition(tasks(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "path")
-                .mapInArrow(_sort_contexts(width), "row long, place long"))
+                .mapInArrow(_sort_contexts(width), "row long, place long").union(counted))
     return repeated_places(docs, _bytes, width, open_runs)
 
 

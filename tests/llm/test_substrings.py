@@ -48,6 +48,29 @@ def test_repeated_strings(spark):
     assert U.repeated_substrings(docs.limit(0)).count() == 0
 
 
+def test_line_that_very_many_documents_share(spark, monkeypatch):
+    rng = random.Random(12)
+    word = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, ends = word(30), [word(9) for _ in range(40)]
+    texts = [word(30) + rng.choice(ends) + line + rng.choice(ends) + word(30) for _ in range(3000)]
+    sort = U._sort_contexts
+
+    def few_at_once(width):
+        solve = sort(width)
+
+        def run(batches):
+            batches = list(batches)
+            assert max(Counter(a for b in batches for a in b["anchor"].to_pylist()).values(), default=0) < 1024
+            yield from solve(iter(batches))
+        return run
+
+    monkeypatch.setattr(U, "_sort_contexts", few_at_once)
+    rows = U.repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=41).collect()
+    expected = covered([t.encode() for t in texts], 41)
+    assert len(rows) == len(texts) and any(expected) and not all(expected)
+    assert all({p for b, e in r.spans for p in range(b, e)} == expected[r.doc_id] for r in rows)
+
+
 def test_documents_keep_their_columns(spark):
     shared = "".join(chr(97 + i * i % 26) for i in range(50)) + "é" * 80
     docs = spark.createDataFrame([("a", 1, "first " + shared, None), ("b", 2, "x" + shared + " last", 3.0), ("c", 3, shared, 1.0),
