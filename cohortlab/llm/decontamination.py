@@ -230,26 +230,35 @@ def remove_contamination(docs: DataFrame, items: DataFrame, *, text: str = "text
     Spans of fewer than ``min_words`` words stay. A document of which such
     spans cover more than ``max_share`` is dropped whole; all other rows keep
     every column, with the spans cut from ``text``. Documents without a match
-    pass unchanged, NULL texts included.
+    pass unchanged, NULL texts included. Spans are found in the given text,
+    whatever the number of automata, and then cut at once.
     """
-    out, place = docs, docs.columns.index(text)
+    place = docs.columns.index(text)
+    out = docs.withColumn("_spans", F.expr("cast(array() as array<array<int>>)"))
     for automaton in _automata(items, window, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        out = out.mapInArrow(_cut_matches(shared, place, min_words, max_share), docs.schema)
-    return out
+        out = out.mapInArrow(_add_spans(shared, place), out.schema)
+    return out.mapInArrow(_cut_spans(place, min_words, max_share), docs.schema)
 
 
-def _cut_matches(shared, place: int, min_words: int, max_share: float):
+def _add_spans(shared, place: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
+        for batch in batches:
+            spans = [merged(old + automaton.matches(words(text))[0]) for text, old in zip(batch[place].to_pylist(), batch[-1].to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, batch.schema.types[-1])], schema=batch.schema)
+    return run
+
+
+def _cut_spans(place: int, min_words: int, max_share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = [], []
-            for text in batch[place].to_pylist():
-                document = words(text)
-                spans = [s for s in automaton.matches(document)[0] if s[1] - s[0] >= min_words]
-                keep.append(sum(e - b for b, e in spans) <= max_share * len(document))
+            for text, found in zip(batch[place].to_pylist(), batch[-1].to_pylist()):
+                spans = [s for s in found if s[1] - s[0] >= min_words]
+                keep.append(not spans or sum(e - b for b, e in spans) <= max_share * len(words(text)))
                 texts.append(without_words(text, spans) if spans else text)
-            columns = [*batch.columns]
+            columns = batch.columns[:-1]
             columns[place] = pa.array(texts, batch.schema.types[place])
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(pa.array(keep, pa.bool_()))
     return run

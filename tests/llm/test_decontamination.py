@@ -53,3 +53,12 @@ def test_contaminated_documents(spark):
     assert {r.doc_id for r in D.remove_contamination(docs, items, max_share=0.6).collect()} == {2, 3, 4, 5}
     assert D.contamination(docs.limit(0), items).count() == 0
     assert D.contamination(docs, items.limit(0)).where("size(spans) > 0").count() == 0
+
+
+def test_spans_of_several_automata_are_cut_at_once(spark):
+    items = spark.createDataFrame([("a", "a b c d"), ("b", "c d e f"), ("c", "x y z")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "1 2 3 4 5 6 7 a b c d e f"), (2, "x y a b c d z 1 2 3 4"), (3, "a b c d x y z 1 2 3 4 5")],
+                                 "doc_id long, text string")
+    for block_words in (D.MAX_BLOCK_WORDS, 1):
+        kept = D.remove_contamination(docs, items, window=4, block_words=block_words)
+        assert {r.doc_id: r.text for r in kept.collect()} == {1: "1 2 3 4 5 6 7 ", 2: "x y  z 1 2 3 4"}
