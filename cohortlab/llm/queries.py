@@ -16,6 +16,7 @@ from cohortlab.llm import (
     language,
     likelihood,
     minhash,
+    overlap,
     packing,
     pages,
     passages,
@@ -114,5 +115,11 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def near_copy_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of each document whose runs of four words overlap by 80%, and the one document to keep of it."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return overlap.near_copies(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
