@@ -20,6 +20,7 @@ from cohortlab.llm import (
     packing,
     pages,
     passages,
+    periodic,
     simhash,
     substrings,
     toxicity,
@@ -121,5 +122,19 @@ def near_copy_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlap.near_copies(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document (``doc_id``, ``text``): their
+    number, the one with the most periods, and digests of all runs and of the
+    text without the repeats."""
+    longest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return (periodic.periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
