@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (
+    alignment,
     decontamination,
     language,
     likelihood,
@@ -122,6 +123,12 @@ def near_copy_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlap.near_copies(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its links between their ids are."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return alignment.align(docs, os.environ["TOKENIZER_DIR"]).withColumnRenamed("digest", "groups_sha256")
+
+
 def periodic_documents(docs: DataFrame) -> DataFrame:
     """Runs of repeated words in each document (``doc_id``, ``text``): their
     number, the one with the most periods, and digests of all runs and of the

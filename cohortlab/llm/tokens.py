@@ -42,10 +42,14 @@ _ONE[ord("'")] = _FAR  # may begin a contraction
 
 
 class ByteTokenizer:
-    def __init__(self, folder: str):
+    """``special`` maps texts to ids of their own; with an empty map all text is plain."""
+
+    def __init__(self, folder: str, special: dict[str, int] = SPECIAL):
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[[*ranks.values()]] = [*map(len, ranks)]
         self.leads = np.zeros(max(ranks.values()) + 1, bool)
         self.leads[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[int, bytes] = {}
