@@ -88,7 +88,8 @@ def _runs_of(symbols: Symbols, width: int):
             known, key = first_of_each(path, row, key)
             yield pa.RecordBatch.from_arrays([
                 pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), pa.array(row),
-                pa.array(packed(low - at[text], high - at[text])), pa.array(known)], ["anchor", "path", "row", "place", "known"])
+                pa.array(packed(low - at[text], high - at[text])), pa.array((anchor - low).astype(np.int16)), pa.array(known)],
+                ["anchor", "path", "row", "place", "before", "known"])
     return run
 
 
@@ -98,6 +99,22 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
 
 
+def anchored_runs(rows: DataFrame, symbols: Symbols, width: int) -> DataFrame:
+    """The runs that matter beyond their own text, with ``row`` and ``place``.
+
+    ``again`` marks runs that repeat whole, and ``branches`` those whose anchor
+    has several surroundings; of the runs that are the same there, one is
+    ``first``. The anchor lies ``before`` symbols behind the run's beginning.
+    """
+    found = rows.mapInArrow(_runs_of(symbols, width),
+                            "anchor long, path long, row long, place long, before short, known boolean")
+    by_path, whole = Window.partitionBy("anchor").orderBy("path"), Window.partitionBy("anchor")
+    same = [F.coalesce(F.col("path") == other.over(by_path), F.lit(False)) for other in (F.lag("path"), F.lead("path"))]
+    return stored(found.select(
+        "anchor", "row", "place", "before", (F.col("known") | same[0] | same[1]).alias("again"), (~same[0]).alias("first"),
+        (F.min("path").over(whole) != F.max("path").over(whole)).alias("branches")).where("again or branches"), "repeats")
+
+
 def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Callable[[DataFrame, object], DataFrame]) -> DataFrame:
     """``row`` and ``place`` of all runs of windows that occur again anywhere.
 
@@ -107,12 +124,7 @@ def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Ca
     report more runs, which adds work and no error.
     """
     rows = identified(docs)
-    found = rows.mapInArrow(_runs_of(symbols, width), "anchor long, path long, row long, place long, known boolean")
-    by_path, whole = Window.partitionBy("anchor").orderBy("path"), Window.partitionBy("anchor")
-    same = [F.coalesce(F.col("path") == other.over(by_path), F.lit(False)) for other in (F.lag("path"), F.lead("path"))]
-    found = stored(found.select(
-        "anchor", "row", "place", (F.col("known") | same[0] | same[1]).alias("again"),
-        (F.min("path").over(whole) != F.max("path").over(whole)).alias("branches")).where("again or branches"), "repeats")
+    found = anchored_runs(rows, symbols, width)
     branching = found.where("branches").groupBy("anchor").count().select(F.col("anchor").alias("key"), "count")
     anchors = count_filter(branching, depth_for(found.where("branches").count()))
     shared = docs.sparkSession.sparkContext.broadcast(anchors)

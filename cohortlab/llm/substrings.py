@@ -6,26 +6,32 @@ other documents continue differently. There the suffixes that begin at the
 anchors are sorted by merging; two suffixes are compared by the hashes of
 their prefixes, where binary search finds how far they agree. Neighbours in
 this order, with the bytes in front of the anchor, tell which windows recur.
-Around an anchor that very many documents share, windows are counted one by one
-instead, so that no task has to hold all its surroundings.
+Texts meet in a task only if they agree in the bytes that all their windows in
+question share. Where very many do, fewer windows are compared at a time, which
+share more bytes, so that no task has to hold all surroundings of a common line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import tasks
-from cohortlab.llm.repeats import first_of_each, packed, paths, repeated_places, runs, spans, with_places
-from cohortlab.llm.text import PrefixHash, byte_symbols, chunks, mix, utf8
+from cohortlab.llm.corpus import stored, tasks
+from cohortlab.llm.overlap import whole_groups
+from cohortlab.llm.repeats import anchored_runs, identified, packed, spans, with_places
+from cohortlab.llm.text import PrefixHash, byte_symbols, chunks, utf8
 
 WIDTH = 200
-SORTED_LEVEL = 10
-"""Surroundings are sorted for anchors of fewer than 2**10 runs."""
+PART_WINDOWS = 32
+"""Windows of a text that are compared together at first, a power of two."""
+CROWD = 1 << 14
+"""Texts that a task sorts together; parts with more are halved."""
 
 
 def _bytes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,109 +134,99 @@ def _verify(raw: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -
             raise ArithmeticError("two different strings have the same hash")
 
 
-def _contexts(anchors, width: int):
-    """The different texts around each anchor that the filter holds with few
-    runs. What repeats whole is known to, so one copy is enough to compare
-    others with."""
+def _contexts(width: int):
+    """The text around the anchor of each run in ``places``; the run's windows
+    begin ``least`` to ``most`` bytes before the anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branching = anchors.value
         for batch in chunks(batches, "text"):
             raw, at = utf8(batch["text"])
-            hashes = PrefixHash(byte_symbols(raw))
-            low, high, anchor, key = runs(hashes, at, width)
-            path, use = np.unique(paths(hashes, low, high, anchor, width), return_index=True)
-            level = branching.levels(key[use])
-            few = (level > 0) & (level <= SORTED_LEVEL)
-            path, use = path[few], use[few]
-            low, high, anchor, key = low[use], high[use], anchor[use], key[use]
-            text = np.searchsorted(at, low, "right") - 1
-            data = raw.tobytes()
-            around = [data[b:e] for b, e in zip(low.tolist(), (high + width).tolist())]
+            wanted = batch["places"]
+            of_text = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted).to_numpy())
+            place, before = (wanted.flatten().field(name).to_numpy().astype(np.int64) for name in ("place", "before"))
+            low, data = at[of_text] + (place >> 8), raw.tobytes()
+            around = [data[b:e] for b, e in zip(low.tolist(), (low + (place & 255) + width).tolist())]
             yield pa.RecordBatch.from_arrays([
-                pa.array(key.view(np.int64)), pa.array(path.view(np.int64)), batch["row"].take(pa.array(text)),
-                pa.array(low - at[text]), pa.array(anchor - low), pa.array(around, pa.binary())],
-                ["anchor", "path", "row", "low", "before", "around"])
+                batch["row"].take(pa.array(of_text)), pa.array((place >> 8) + before), pa.array((before - (place & 255)).astype(np.int32)),
+                pa.array(before.astype(np.int32)), pa.array(around, pa.binary())], ["row", "anchor", "least", "most", "around"])
     return run
 
 
-def _windows(anchors, width: int):
-    """Every window around the anchors that the filter holds with many runs,
-    as two independent hashes. Copies within a batch are verified on the bytes.
-    What repeats whole is known to, so one copy of it is enough here too."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branching = anchors.value
-        for batch in chunks(batches, "text"):
-            raw, at = utf8(batch["text"])
-            symbols = byte_symbols(raw)
-            hashes = PrefixHash(symbols)
-            low, high, anchor, key = runs(hashes, at, width)
-            _, many = np.unique(paths(hashes, low, high, anchor, width), return_index=True)
-            many = many[branching.levels(key[many]) > SORTED_LEVEL]
-            if not len(many):
-                continue
-            low, size = low[many], (high - low + 1)[many]
-            start = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-            text = np.searchsorted(at, start, "right") - 1
-            row = batch["row"].to_numpy()[text]
-            window = mix(hashes.spans(start, start + width))
-            by = np.argsort(window)
-            same = window[by[1:]] == window[by[:-1]]
-            _verify(raw, start[by[1:]][same], start[by[:-1]][same], np.full(same.sum(), width))
-            other = PrefixHash(mix(symbols)).spans(start, start + width)
-            known, window = first_of_each(window, row, window)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(window.view(np.int64)), pa.array(other.view(np.int64)), pa.array(row),
-                pa.array(packed(start - at[text], start - at[text])), pa.array(known)], ["window", "other", "row", "place", "known"])
-    return run
+def _parts(contexts: DataFrame, width: int, size: int) -> DataFrame:
+    """The contexts cut into parts of up to ``size`` windows, by their distance
+    from the anchor, each with the ``part`` it belongs to: texts whose windows
+    at these distances can be equal share all bytes that these windows share."""
+    number = F.explode(F.sequence(F.expr(f"least div {size}"), F.expr(f"most div {size}"))).alias("number")
+    begin = F.col("number") * size
+    least, most = F.greatest("least", begin), F.least("most", begin + size - 1)
+    around = F.substring("around", F.col("most") - F.col("to") + 1, F.lit(width) + F.col("to") - F.col("from"))
+    core = F.substring("around", F.col("most") - begin + 1, F.lit(width - size + 1))
+    return (contexts.select("row", "anchor", "least", "most", "around", number)
+            .select("row", "anchor", F.xxhash64(core, "number", F.lit(size)).alias("part"), least.cast("int").alias("from"),
+                    most.cast("int").alias("to"), "most", "around")
+            .select("row", "anchor", "part", F.col("from").alias("least"), F.col("to").alias("most"), around.alias("around")))
+
+
+def _dealt(contexts: DataFrame, width: int) -> tuple[list[DataFrame], DataFrame | None]:
+    """Parts that a task can sort, and the windows of a single distance that
+    too many texts share for that; these are equal and need no sorting.
+
+    Parts with more than ``CROWD`` texts are halved. Their windows then share
+    more bytes, so fewer texts stay together.
+    """
+    size, ready = min(PART_WINDOWS, 1 << max(width // 4, 1).bit_length() - 1), []
+    parts = stored(_parts(contexts, width, size), "contexts")
+    while True:
+        crowded = parts.groupBy("part").count().where(F.col("count") > CROWD).select("part")
+        if crowded.isEmpty():
+            return [*ready, parts], None
+        crowded = stored(crowded, "crowded")
+        ready.append(parts.join(crowded, "part", "left_anti"))
+        parts = parts.join(crowded, "part", "left_semi")
+        if size == 1:
+            return ready, parts
+        size //= 2
+        parts = stored(_parts(parts, width, size), "contexts")
 
 
 def _sort_contexts(width: int, limit: int = 4 << 20):
-    """Repeated windows of texts that arrive in the order of their anchors and
-    paths, some whole anchors at a time and one text of each path."""
+    """Repeated windows of texts that arrive in the order of their parts, some
+    whole parts at a time."""
     def solve(table: pa.Table) -> pa.RecordBatch:
+        part = table["part"].to_numpy()
+        group = np.cumsum(np.append(0, part[1:] != part[:-1]))
+        table = table.filter(pa.array(np.bincount(group)[group] > 1))
+        part = table["part"].to_numpy()
+        group = np.cumsum(np.append(0, part[1:] != part[:-1]))[: len(part)]
         around = table["around"].combine_chunks().cast(pa.large_binary())
-        at = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
-        raw = np.frombuffer(around.buffers()[2], np.uint8)[at[0] : at[-1]]
+        at = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1] if len(around) else np.zeros(1, np.int64)
+        raw = np.frombuffer(around.buffers()[2], np.uint8)[at[0] : at[-1]] if len(around) else np.zeros(0, np.uint8)
         begin, end = at[:-1] - at[0], at[1:] - at[0]
-        key = table["anchor"].to_numpy()
-        group = np.cumsum(np.append(0, key[1:] != key[:-1]))
-        before = table["before"].to_numpy()
-        found = repeated_windows(raw, begin, end, begin + before, group, width)
-        text, back = (np.concatenate(x) for x in zip(*found)) if found else (before[:0], before[:0])
-        start = table["low"].to_numpy()[text] + before[text] - back
-        return pa.RecordBatch.from_arrays([table["row"].combine_chunks().take(pa.array(text)), pa.array(packed(start, start))],
-                                          ["row", "place"])
+        found = repeated_windows(raw, begin, end, begin + table["most"].to_numpy(), group, width)
+        text, back = (np.concatenate(x) for x in zip(*found)) if found else (begin[:0], begin[:0])
+        start = table["anchor"].to_numpy()[text] - back
+        return pa.RecordBatch.from_arrays([pa.array(table["row"].to_numpy()[text]), pa.array(packed(start, start))], ["row", "place"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        seen = None
-        for batch in batches:
-            path = batch["path"].to_numpy()
-            new = np.append(seen is None or path[0] != seen, path[1:] != path[:-1]) if len(path) else path.astype(bool)
-            seen = path[-1] if len(path) else seen
-            batch = batch.filter(pa.array(new))
-            key = batch["anchor"].to_numpy()
-            last = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            if sum(b.nbytes for b in held) + batch.nbytes > limit and (last or held and held[-1]["anchor"][-1].as_py() != key[0]):
-                yield solve(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held, batch = [], batch.slice(last)
-            if len(batch):
-                held.append(batch)
-        if held:
-            yield solve(pa.Table.from_batches(held))
+        for table in whole_groups(batches, "part", limit // width):
+            yield solve(table)
     return run
 
 
 def _repeats(docs: DataFrame, width: int) -> DataFrame:
     """Places of all repeated windows of the second column's texts."""
-    def open_runs(rows: DataFrame, anchors) -> DataFrame:
-        counted = rows.mapInArrow(_windows(anchors, width), "window long, other long, row long, place long, known boolean")
-        used = F.count("*").over(Window.partitionBy("window", "other"))
-        counted = counted.withColumn("used", used).where("known or used > 1").select("row", "place")
-        return (rows.mapInArrow(_contexts(anchors, width), "anchor long, path long, row long, low long, before long, around binary")
-                .repartition(tasks(docs.sparkSession), "anchor").sortWithinPartitions("anchor", "path")
-                .mapInArrow(_sort_contexts(width), "row long, place long").union(counted))
-    return repeated_places(docs, _bytes, width, open_runs)
+    rows = identified(docs)
+    found = anchored_runs(rows, _bytes, width)
+    branching = (found.where("branches and first").groupBy("row")
+                 .agg(F.collect_list(F.struct("place", "before")).alias("places")))
+    contexts = rows.join(branching, "row").mapInArrow(
+        _contexts(width), "row long, anchor long, least int, most int, around binary")
+    ready, equal = _dealt(contexts, width)
+    repeated = [found.where("again").select("row", "place")]
+    repeated.append(reduce(DataFrame.unionByName, ready).repartition(tasks(docs.sparkSession), "part").sortWithinPartitions("part")
+                    .mapInArrow(_sort_contexts(width), "row long, place long"))
+    if equal is not None:
+        repeated.append(equal.select("row", F.expr("(anchor - most) * 256").alias("place")))
+    return reduce(DataFrame.union, repeated)
 
 
 def repeated_substrings(docs: DataFrame, *, width: int = WIDTH) -> DataFrame:

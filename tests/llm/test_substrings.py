@@ -60,11 +60,12 @@ def test_line_that_very_many_documents_share(spark, monkeypatch):
 
         def run(batches):
             batches = list(batches)
-            assert max(Counter(a for b in batches for a in b["anchor"].to_pylist()).values(), default=0) < 1024
+            assert max(Counter(a for b in batches for a in b["part"].to_pylist()).values(), default=0) <= 30
             yield from solve(iter(batches))
         return run
 
     monkeypatch.setattr(U, "_sort_contexts", few_at_once)
+    monkeypatch.setattr(U, "CROWD", 30)
     rows = U.repeated_substrings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=41).collect()
     expected = covered([t.encode() for t in texts], 41)
     assert len(rows) == len(texts) and any(expected) and not all(expected)
