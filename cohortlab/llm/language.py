@@ -25,6 +25,7 @@ UNKNOWN = "und"
 MAX_DOCUMENTS = 2_000
 """Labelled documents per language, about, that a model learns from."""
 MAX_LANGUAGES = 200
+SLICE_BYTES = 1 << 16
 
 
 def grams(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -107,10 +108,23 @@ class ContextTrees:
         return cls(languages, costs, escapes)
 
     def bits(self, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Code length of each text (rows) in each language (columns)."""
-        packed = grams(raw, at)
-        total = np.zeros((len(raw), len(self.languages)), np.float32)
-        left = np.arange(len(raw))
+        """Code length of each text (rows) in each language (columns).
+
+        Bytes are scored a slice at a time, so that memory follows neither the
+        length of a text nor, by much, the number of languages."""
+        total = np.zeros((len(at) - 1, len(self.languages)))
+        for begin in range(0, len(raw), SLICE_BYTES):
+            end = min(begin + SLICE_BYTES, len(raw))
+            texts = slice(np.searchsorted(at, begin, "right") - 1, np.searchsorted(at, end))
+            bounds = at[texts.start : texts.stop + 1]
+            before = max(begin - ORDER, 0)  # the context of the slice's first bytes
+            packed = grams(raw[before:end], np.clip(bounds, before, end) - before)[begin - before :]
+            total[texts] += sums_by_text(self._costs(packed), np.clip(bounds, begin, end) - begin)
+        return total
+
+    def _costs(self, packed: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(packed), len(self.languages)), np.float32)
+        left = np.arange(len(packed))
         for n in range(ORDER + 1, 0, -1):
             keys = _tail(packed[left], n)
             lookup, cost = self.costs[n - 1]
@@ -122,7 +136,7 @@ class ContextTrees:
             context = lookup.find(keys[~hit] >> np.uint32(8))
             total[left[context >= 0]] += escape[context[context >= 0]]
         total[left] += 8.0
-        return sums_by_text(total, at)
+        return total
 
 
 def train(labelled: DataFrame, *, max_documents: int = MAX_DOCUMENTS) -> ContextTrees:
@@ -130,13 +144,14 @@ def train(labelled: DataFrame, *, max_documents: int = MAX_DOCUMENTS) -> Context
 
     Rows without text or language are left out. Of a language with more than
     ``max_documents`` rows, a share of about that size is drawn by a hash of
-    the key; this bounds the model whatever the corpus holds.
+    the key; this bounds the model whatever the corpus holds. Without any
+    labelled text the model knows no language.
     """
     key, text, lang = labelled.columns[:3]
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     found = rows.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES + 1).collect()
     if not found:
-        raise ValueError("no labelled text to learn languages from")
+        return ContextTrees([], [], [])
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; clean the language column first")
     languages = sorted(r[0] for r in found)
@@ -183,11 +198,12 @@ def _identify(shared):
         model = shared.value
         for batch in chunks(batches, "text"):
             raw, at = utf8(batch["text"])
-            bits = model.bits(raw, at)
+            bits = model.bits(raw, at) if model.languages else 8.0 * np.diff(at)[:, None]
             best = bits.argmin(axis=1)
             least = bits[np.arange(len(best)), best]
             score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
             known = np.array([any(map(str.isalpha, t or "")) for t in batch["text"].to_pylist()], bool)
+            known &= bool(model.languages)
             names = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays([
                 batch["key"], pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)),

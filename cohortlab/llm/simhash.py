@@ -113,8 +113,11 @@ def near_duplicates(docs: DataFrame, *, shingle: int = SHINGLE, distance: int =
 
 def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                      shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without all but the smallest key of each group of near
-    duplicates. Rows that repeat a key are kept once."""
-    found = near_duplicates(docs.select(key, text), shingle=shingle, distance=distance)
-    kept = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    """The documents without all but one of each group of near duplicates: the
+    one with the smallest key, or if none has a key, any. Rows that repeat key
+    and text are kept once."""
+    row = F.xxhash64(key, text)
+    ranked = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), row.alias("row"))
+    found = near_duplicates(docs.select(ranked.alias("ranked"), F.col(text).alias("text")), shingle=shingle, distance=distance)
+    kept = found.where("ranked = component_id").select(F.col("ranked.row").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

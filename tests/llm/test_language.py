@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -41,7 +42,9 @@ def code_length(text: bytes, trained: bytes) -> float:
     return bits
 
 
-def test_code_lengths_equal_direct_computation(spark):
+@pytest.mark.parametrize("slice_bytes", [1 << 16, 5])
+def test_code_lengths_equal_direct_computation(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(L, "SLICE_BYTES", slice_bytes)
     train = {"a": "the cat sat on the mat ähm", "b": "le chat est sur la table"}
     rows = [(i, t, lang) for i, (lang, t) in enumerate(train.items())]
     model = L.train(spark.createDataFrame(rows, "id long, text string, lang string"))
@@ -51,6 +54,16 @@ def test_code_lengths_equal_direct_computation(spark):
     assert np.allclose(bits, expected, atol=1e-3)
 
 
+def test_long_text_takes_little_memory(spark):
+    model = L.train(spark.createDataFrame([(i, chr(97 + i) * 3 + " text", f"lang{i}") for i in range(20)], "id long, text string, lang string"))
+    raw = np.tile(np.frombuffer(b"ccc text ", np.uint8), 20_000_000 // 9)
+    tracemalloc.start()
+    bits = model.bits(raw, np.array([0, len(raw)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits.argmin() == model.languages.index("lang2") and peak < 100_000_000
+
+
 def test_odd_rows(spark):
     model = L.train(spark.createDataFrame([(1, "the cat sat", "en"), (2, "der Hund", "de"), (3, None, "fr"), (4, "x", None)],
                                           "id long, text string, lang string"))
@@ -63,8 +76,9 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert [tuple(r) for r in kept.collect()] == [(4, "the cat", "en")] * 2
     assert L.identify(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        L.train(docs.select("doc_id", "text", "lang").limit(0))
+    nothing = L.train(docs.select("doc_id", "text", "lang").limit(0))
+    assert {(r.lang_pred, r.score) for r in L.identify(docs, nothing).collect()} == {("und", 0.0)}
+    assert L.keep_known_languages(docs, nothing).count() == 0
 
 
 def test_held_out_accuracy(spark):

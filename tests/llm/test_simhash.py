@@ -69,3 +69,11 @@ def test_near_duplicates(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
     assert S.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_documents_without_a_key_of_their_own(spark):
+    """Different texts stay, whether their keys are NULL or repeated."""
+    a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    docs = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, a.upper()), (2, c)], "doc_id long, text string")
+    kept = [tuple(r) for r in S.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, b), (1, c), (1, a.upper())], key=str)
