@@ -70,6 +70,19 @@ def rate_difference(n1: str | Column, d1: str | Column, n0: str | Column,
     return (F.signum(num) * F.round(mag, places)).cast("double")
 
 
+def compare_difference(n1: str | Column, d1: str | Column, n0: str | Column, d0: str | Column,
+                       limit: float) -> Column:
+    """Below 0, 0 or above 0 as ``n1/d1 - n0/d0`` is below, at or above ``limit``.
+
+    Decided on whole counts (up to 15 digits), so that a difference exactly at
+    the limit is seen as such; ``limit`` has up to four decimals.  NULL when a
+    denominator is 0 or a count is NULL.
+    """
+    a, b, c, d = (col_(x).cast("decimal(15,0)") for x in (n1, d1, n0, d0))
+    scaled = F.lit(10_000).cast("decimal(6,0)") * (a * d - c * b) - F.lit(round(limit * 10_000)).cast("decimal(6,0)") * (b * d)
+    return F.when((b > 0) & (d > 0), F.signum(scaled))
+
+
 def _erfc(x: Column) -> Column:
     call = F.call_function(
         "try_reflect",

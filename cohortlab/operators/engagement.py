@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import expr as X
@@ -74,6 +74,29 @@ def stickiness(rolling: DataFrame) -> DataFrame:
                           X.rate("dau", "mau").alias("stickiness"))
 
 
+def _median(values) -> Column:
+    """Median of an array of numbers."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, ((n - 1) / 2).cast("int")) + F.get(ordered, (n / 2).cast("int"))) / F.lit(2.0)
+
+
+def activity_anomalies(rolling: DataFrame, weeks: int = 8, tolerance: float = 8) -> DataFrame:
+    """Dates whose active users depart from the usual level of their weekday.
+
+    The baseline is the same weekday in the ``weeks`` weeks before.  Its median
+    and median deviation are not moved by a few odd days, so an outage neither
+    hides itself nor the next one.  Takes a gap-free calendar with ``dau``; the
+    first dates, without a full baseline, are not judged.
+    """
+    before = Window.partitionBy(F.dayofweek("activity_date")).orderBy("activity_date").rowsBetween(-weeks, -1)
+    days = rolling.select("activity_date", "dau", F.collect_list("dau").over(before).alias("_baseline"))
+    days = days.withColumn("expected_dau", F.when(F.size("_baseline") == weeks, _median("_baseline")))
+    apart = F.transform("_baseline", lambda dau: F.abs(dau - F.col("expected_dau")))
+    days = days.withColumn("usual_deviation", F.when(F.col("expected_dau").isNotNull(), _median(apart)))
+    return days.select("activity_date", "dau", "expected_dau", "usual_deviation",
+                       (F.abs(F.col("dau") - F.col("expected_dau")) > tolerance * F.col("usual_deviation")).alias("anomaly"))
+
+
 def distinct_estimate(c: str, lg_k: int = 14):
     """Mergeable HLL sketch estimate of the distinct values of ``c``.
 

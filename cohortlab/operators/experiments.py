@@ -356,7 +356,8 @@ def guardrail_columns(guardrails=GUARDRAILS, alpha: float = 0.05,
     names = F.array(*[F.when(guardrail_worse(g, alpha), F.lit(g)) for g in guardrails])
     worse = F.array_sort(F.filter(names, lambda x: x.isNotNull()))
     final = (F.when(F.size(worse) > 0, F.lit("Stop"))
-              .when((base == "Launch") & (absolute_lift() < F.lit(min_lift)), F.lit("Iterate"))
+              .when((base == "Launch") & (X.compare_difference(
+                  "treatment_successes", "treatment_users", "control_successes", "control_users", min_lift) < 0), F.lit("Iterate"))
               .otherwise(base))
     return [absolute_lift().alias("absolute_lift"), p.alias("p_value"),
             base.alias("base_decision"), worse.alias("worse_guardrails"), final.alias("decision")]

@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions import expr as X
+from cohortlab.operators.activity import transaction_activated
 
 # Lifecycle labels in priority order; the first rule that holds wins.
 SEGMENT_ORDER = ["New", "Power User", "High Value", "Highly Engaged", "At Risk",
                  "Dormant", "Activated", "Low Engagement"]
 
 
-def days_since_last_open(as_of: str, last: str = "last_app_open_at") -> Column:
+def days_since_last_open(as_of: str | Column, last: str = "last_app_open_at") -> Column:
     """Calendar days from the last open to ``as_of``; NULL without opens."""
     return F.datediff(F.lit(as_of).cast("date"), F.to_date(F.col(last))).cast("int")
 
 
-def lifecycle_segment(as_of: str = "2026-01-15", new_days: int = 14,
+def lifecycle_segment(as_of: str | Column = "2026-01-15", new_days: int = 14,
                       power_txns: int = 8, power_days: int = 15, high_value: float = 500,
                       engaged_days: int = 12, at_risk=(15, 30)) -> Column:
     """One label per user, first matching rule wins; a rule on NULL does not hold.
@@ -27,9 +28,9 @@ def lifecycle_segment(as_of: str = "2026-01-15", new_days: int = 14,
     Value and engagement outrank dormancy, users who never opened cannot be
     At Risk or Dormant, and signups after ``as_of`` are New.
     """
-    new_since = (dt.date.fromisoformat(as_of) - dt.timedelta(days=new_days)).isoformat()
+    new_since = F.date_sub(F.lit(as_of).cast("date"), new_days)
     ds = F.col("days_since_last_activity")
-    return (F.when(F.col("signup_date") >= F.lit(new_since).cast("date"), "New")
+    return (F.when(F.col("signup_date") >= new_since, "New")
             .when((F.col("completed_transactions") >= power_txns)
                   & (F.col("active_days") >= power_days), "Power User")
             .when(F.col("gross_transaction_value") >= F.lit(high_value), "High Value")
@@ -46,6 +47,49 @@ def user_segments(activity: DataFrame, as_of: str = "2026-01-15") -> DataFrame:
     return s.withColumn("lifecycle_segment", lifecycle_segment(as_of))
 
 
+def segment_transitions(staged_users: DataFrame, events: DataFrame, staged_txns: DataFrame,
+                        first: str = "2025-01-31", last: str = "2026-02-28") -> DataFrame:
+    """Users by lifecycle segment at each month's end and at the month's end before.
+
+    A user's facts are reduced to one entry per month, at most as many as
+    there are snapshots, and each snapshot adds up the entries through it.
+    Facts before the first snapshot's month belong to that month; those after
+    the last snapshot are left out.  Raw and staged events give the same.
+    """
+    begin, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+    month = lambda day: F.greatest(F.last_day(day), begin).alias("month")
+    none = lambda kind: F.lit(None).cast(kind)
+    days = (events.where(F.col("user_id").isNotNull() & (F.to_date("event_ts") <= end))
+            .groupBy("user_id", F.to_date("event_ts").alias("day")).agg(F.bool_or(X.is_open("event_name")).alias("opened")))
+    completed = F.coalesce(F.col("status") == X.COMPLETED, F.lit(False))
+    facts = (days.select("user_id", month("day"), F.lit(1).alias("days"), F.when(F.col("opened"), F.col("day")).alias("opened"),
+                         F.lit(0).alias("payments"), none("decimal(12,2)").alias("value"), none("date").alias("paid"))
+             .union(staged_txns.where(F.col("transaction_date") <= end).select(
+                 "user_id", month("transaction_date"), F.lit(0), none("date"), completed.cast("int"),
+                 F.when(completed, F.col("amount")), "transaction_date")))
+    months = (facts.groupBy("user_id", "month")
+              .agg(F.sum("days").alias("days"), F.max("opened").alias("opened"), F.sum("payments").alias("payments"),
+                   F.sum("value").cast("decimal(38,2)").alias("value"), F.min("paid").alias("paid"))
+              .groupBy("user_id").agg(F.collect_list(F.struct("month", "days", "opened", "payments", "value", "paid")).alias("months")))
+    dates = F.transform(F.sequence(F.trunc(begin, "month"), end, F.expr("interval 1 month")), F.last_day)
+    at = (staged_users.where(F.col("signup_date").isNotNull()).select("user_id", "signup_date").join(months, "user_id", "left")
+          .select("*", F.explode(dates).alias("snapshot_date")).where("signup_date <= snapshot_date"))
+    past = F.filter(F.coalesce("months", F.array()), lambda m: m.month <= F.col("snapshot_date"))
+    total = lambda field, kind: F.aggregate("past", F.lit(0).cast(kind), lambda n, m: (n + F.coalesce(m[field], F.lit(0))).cast(kind))
+    state = at.withColumn("past", past).select(
+        "user_id", "signup_date", "snapshot_date", total("days", "bigint").alias("active_days"),
+        total("payments", "bigint").alias("completed_transactions"), total("value", "decimal(38,2)").alias("gross_transaction_value"),
+        F.array_max(F.transform("past", lambda m: m.opened)).alias("last_app_open_at"),
+        F.array_min(F.transform("past", lambda m: m.paid)).alias("first_transaction_at"))
+    state = (state.withColumn("days_since_last_activity", days_since_last_open(F.col("snapshot_date")))
+             .withColumn("transaction_activated_7d", transaction_activated()))
+    by_user = Window.partitionBy("user_id").orderBy("snapshot_date")
+    segment = lifecycle_segment(F.col("snapshot_date")).alias("to_segment")
+    return (state.select("user_id", "snapshot_date", segment)
+            .withColumn("from_segment", F.lag("to_segment").over(by_user))
+            .groupBy("snapshot_date", "from_segment", "to_segment").agg(F.count("*").alias("users")))
+
+
 def segment_profile(segments: DataFrame, retention: DataFrame | None = None) -> DataFrame:
     """Size, value, engagement, activation and retention of each segment.
 

@@ -15,6 +15,7 @@ from cohortlab.operators import campaigns as C
 from cohortlab.operators import diagnostics as D
 from cohortlab.operators import engagement as N
 from cohortlab.operators import experiments as E
+from cohortlab.operators import inference as I
 from cohortlab.operators import kpis as K
 from cohortlab.operators import lifecycle as L
 from cohortlab.operators import quality as Q
@@ -22,7 +23,10 @@ from cohortlab.operators import retention as R
 from cohortlab.operators import rewards as W
 from cohortlab.operators import segments as G
 from cohortlab.operators import staging as S
+from cohortlab.operators import summaries as M
+from cohortlab.operators import survival as V
 from cohortlab.sources.tables import RawTables
+from cohortlab.sources.workspace import written
 
 # Parameters of the reports, stated once.
 SEGMENT_AS_OF = "2026-01-15"
@@ -466,3 +470,73 @@ def experiment_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arm sizes and earlier app return of each experiment, tested for balance."""
     m = Model(spark, source_dir)
     return E.experiment_validity(m.raw.assignments, m.assignments, m.raw.events)
+
+
+# ---------------------------------------------------------------- causes and trends
+
+def retention_root_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The few segments, at any combination of attributes, that each monthly fall in D30 comes from."""
+    return D.retention_root_cause(Model(spark, source_dir).segment_retention)
+
+
+def kpi_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's KPI changes by segment: moved by its own rate, or by the signup mix."""
+    return D.kpi_change_drivers(Model(spark, source_dir).facts)
+
+
+def activation_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of new users still waiting for their first payment, by days since signup."""
+    m = Model(spark, source_dir)
+    return V.activation_survival(m.users, m.transactions, observed_until=EXPORT_END)
+
+
+def segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users moved between lifecycle segments from one month's end to the next."""
+    m = Model(spark, source_dir)
+    return G.segment_transitions(m.users, m.raw.events, m.transactions)
+
+
+def activity_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose active users depart from the usual level of that weekday."""
+    return N.activity_anomalies(N.rolling_active_users(Model(spark, source_dir).open_dates, start=CALENDAR_START, end=EXPORT_END))
+
+
+def audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users that any two months share or lose, per channel, from stored monthly sketches."""
+    m = Model(spark, source_dir)
+    return M.audience_overlap(written(M.monthly_audiences(m.users, m.raw.events), "monthly-audiences"))
+
+
+def transaction_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical and high payment values per signup cohort, from stored daily sketches."""
+    m = Model(spark, source_dir)
+    return M.transaction_value_quantiles(written(M.daily_payment_values(m.users, m.transactions), "daily-payment-values"))
+
+
+def reward_points_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's unspent points as of 2026-01-15, by the month they were posted in."""
+    return W.points_aging(RawTables(spark, source_dir).rewards, as_of=SEGMENT_AS_OF)
+
+
+# ---------------------------------------------------------------- experiment inference
+
+def experiment_adjusted_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Experiment lift corrected for activity before assignment."""
+    m = Model(spark, source_dir)
+    return I.adjusted_lift(m.assignments, m.readout, m.raw.events)
+
+
+def experiment_sequential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An experiment verdict per day that may be read while the test runs."""
+    return I.sequential_verdicts(Model(spark, source_dir).readout)
+
+
+def experiment_value_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bootstrap interval for an experiment's effect on transaction value per user."""
+    return I.value_interval(Model(spark, source_dir).readout)
+
+
+def segment_effects_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User groups that an experiment affects, corrected for the number of groups looked at."""
+    m = Model(spark, source_dir)
+    return I.corrected_segment_effects(m.readout, m.users)

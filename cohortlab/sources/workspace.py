@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import __version__
 
@@ -45,3 +45,10 @@ def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """Fresh folder for one run of a job."""
     return f"{workspace_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The rows stored in a fresh folder of the job, and read back from there."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
