@@ -167,7 +167,7 @@ def train(labelled: DataFrame, *, max_documents: int = MAX_DOCUMENTS) -> Context
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text"):
+    for batch in chunks(batches, "text", 1 << 20):
         raw, at = utf8(batch["text"])
         packed = grams(raw, at)
         language = np.repeat(batch["language"].to_numpy(), np.diff(at)).astype(np.int64)
