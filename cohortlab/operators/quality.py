@@ -73,12 +73,12 @@ def key_text(keys: tuple[str, ...]) -> Column:
 def duplicate_keys(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by two or more rows, with raw and distinct row counts.
 
-    Rows are dealt by key once, collapsed to distinct rows with their
-    multiplicity, and then grouped by key in the same tasks.
+    Rows are collapsed to distinct rows with their multiplicity before they
+    are grouped by key, so copies of one key are combined where they are read.
     """
     cols = df.columns
     nonnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    distinct_rows = df.where(nonnull).repartition(*keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.where(nonnull).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     g = (distinct_rows.groupBy(*keys)
          .agg(F.sum("_n").cast("bigint").alias("occurrences"),
               F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))

@@ -54,9 +54,8 @@ def stage_events(events: DataFrame) -> DataFrame:
     """One row per event_id with its calendar date and lower-cased name.
 
     Rows sharing an event_id are identical redeliveries, so collapsing
-    equal rows is collapsing event_ids.  The rows are dealt by user and date
-    first: equal rows then share a task, and so do the rows that the user
-    rollups aggregate next, which need no shuffle of their own.
+    equal rows is collapsing event_ids.  The rows are dealt by all their
+    values, so the events of one user and day, or of no user, spread over tasks.
     """
     return (events
             .select(
@@ -65,7 +64,6 @@ def stage_events(events: DataFrame) -> DataFrame:
                 F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
                 F.to_date("event_ts").alias("event_date"),
                 X.lowered_name("event_name").alias("event_name"))
-            .repartition("user_id", "event_date")
             .distinct())
 
 

@@ -329,7 +329,7 @@ def merge_new_events(spark: SparkSession, root: str, delivery: DataFrame, load_i
     stored twice.
     """
     staged = S.stage_events(delivery)
-    dates = [r["event_date"] for r in staged.select("event_date").distinct().collect()]
+    dates = [r["event_date"] for r in delivery.select(F.to_date("event_ts").alias("event_date")).distinct().collect()]
     if not dates:
         return
     on_dates = F.col("event_date").isin([d for d in dates if d is not None])

@@ -38,6 +38,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def first_delivery(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the oldest file of a feed, or of the file itself.
+
+    New deliveries leave it as it is; an export written anew changes it.
+    """
+    fs, p, _ = _fs(spark, path)
+    files = [f for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    found = [(f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files]
+    return ":".join(map(str, min(found, default=())))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, replacing any existing one."""
     fs, p, _ = _fs(spark, path)

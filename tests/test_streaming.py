@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
-from cohortlab.plans import jobs
+from cohortlab.plans import jobs, streams
 from cohortlab.plans.reference_sql import reference_sql
 from cohortlab.streaming import ingest, rollups
 from cohortlab.sources import tables as TB
@@ -138,3 +139,19 @@ def test_keyed_table_writes_changes_and_merges_them(spark, run_root):
             assert {r.k: r.v for r in table.read().collect()} == want
         assert table.changes.read(version).count() == len(rows)
     assert table.full.versions() == [2]
+
+
+def test_replaced_export_is_read_anew(spark, tmp_path):
+    """A new export of the same name gives its own result; a rerun over it resumes."""
+    def export(days):
+        rows = [(i, i, dt.datetime(2025, 1, day, 9), "app_open") for i, day in enumerate(days)]
+        frame = spark.createDataFrame(rows, "event_id bigint, user_id bigint, event_ts timestamp_ntz, event_name string")
+        pq.write_table(frame.toArrow(), tmp_path / "app_events.parquet")
+
+    def active():
+        return {r.event_date.day: r.dau for r in streams.stream_daily_active_users(spark, str(tmp_path)).collect()}
+
+    export([1, 1, 2])
+    assert active() == active() == {1: 2, 2: 1}
+    export([3, 3, 3, 4])
+    assert active() == active() == {3: 3, 4: 1}
