@@ -16,28 +16,42 @@ from cohortlab.llm import decontamination, language, packing, simhash, substring
 from cohortlab.llm.corpus import read_table, stored
 
 
+BATCH_ROWS = 1_000
+"""Documents that Spark hands to a Python worker at once; its default of
+10,000 would hold tens of megabytes of text several times over."""
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents written in a language of the corpus, labelled with it."""
+    _small_batches(spark)
     return language.keep_known_languages(docs, language.train(docs.select("doc_id", "text", "lang")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _small_batches(spark)
     return simhash.keep_one_of_each(docs)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without strings of 200 bytes that others hold too."""
+    _small_batches(spark)
     return substrings.remove_repeats(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages of the benchmark, if most of them is their own."""
+    _small_batches(spark)
     return decontamination.remove_contamination(docs, read_table(spark, source_dir, "benchmark").select("item_id", "text"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Where each piece of the remaining documents stands in the training sequences."""
+    _small_batches(spark)
     return packing.pack_documents(docs.select("doc_id", "text"), os.environ["TOKENIZER_DIR"])
 
 
