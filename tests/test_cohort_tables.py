@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
 import pytest
 
-from cohortlab.operators import rewards
+from cohortlab.operators import rewards, staging
 from cohortlab.plans import jobs
 from cohortlab.sources import tables as TB
 
@@ -62,11 +63,23 @@ def test_source_checks(spark, source):
     assert found(jobs.check_unique(spark, source)) == {("app_events", "10", 2, 1)}
 
 
-def test_events_are_shuffled_once_by_row_and_once_by_user(spark, source):
-    plan = jobs.user_event_rollup(spark, source)._jdf.queryExecution().sparkPlan().toString()
+def test_events_are_shuffled_once_and_then_only_their_sums(spark, source):
     executed = jobs.user_event_rollup(spark, source)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
-    assert executed.count("Exchange hashpartitioning") == 2
+    assert "SinglePartition" not in executed
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\).*\n\W*(\w+)\(keys=.*functions=\[(partial_)?", executed)
+    assert [("event_id" in by, node, partial) for by, node, partial in keys] == [
+        (False, "HashAggregate", "partial_")] * 2 + [(True, "HashAggregate", "")]
+
+
+def test_events_of_one_user_and_day_spread_over_tasks(spark):
+    """A third of all events come from one user on one day, another third from no user."""
+    events = spark.range(30_000).selectExpr(
+        "id AS event_id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS user_id",
+        "timestamp_ntz'2025-03-01 10:00:00' AS event_ts", "'app_open' AS event_name")
+    staged = staging.stage_events(events)
+    rows = sorted(len(part) for part in staged.select("event_id").rdd.glom().collect())
+    assert sum(rows) == 30_000 and rows[-1] <= 3 * max(rows[len(rows) // 2], 1)
+
 
 
 def test_points_balance(spark):
