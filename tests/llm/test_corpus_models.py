@@ -57,6 +57,31 @@ def test_scores(spark):
     assert K.score(spark.createDataFrame(docs, "doc_id long, text string"), model, words).count() == len(docs)
 
 
+def test_scores_are_near_exact_pair_counts(spark):
+    """The filter rounds counts to powers of two: 0.1 a token is allowed, 0.03 on average."""
+    rng = random.Random(13)
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(vocabulary)]
+        for _ in range(rng.randint(0, 200)):
+            at = vocabulary.index(text[-1])
+            text.append(vocabulary[(at * 7 + rng.randrange(4)) % 400] if rng.random() < 0.7 else rng.choice(vocabulary[: rng.randint(1, 400)]))
+        texts.append(" ".join(text))
+    train, end = texts[:200], None
+    alone = Counter(w for t in train for w in [*t.split(), end])
+    pairs = Counter(p for t in train for p in zip([end, *t.split()], [*t.split(), end]))
+    total = sum(alone.values()) + len(alone) + 1
+    model, words = K.train(spark.createDataFrame([(t,) for t in train], "text string"))
+    errors = []
+    for r in K.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, words).collect():
+        own = texts[r.doc_id].split()
+        exact = sum(math.log10((pairs[a, b] + K.PRIOR * (alone[b] + 1) / total) / (alone[a] + K.PRIOR)) for a, b in zip([end, *own], [*own, end]))
+        errors.append((r.score - exact) / r.n_tokens)
+        assert r.n_tokens < 20 or r.score > r.base_score
+    assert max(map(abs, errors)) < 0.1 and abs(sum(errors) / len(errors)) < 0.03
+
+
 def test_every_pair_counts_in_a_filter_of_several_parts(spark):
     rng = random.Random(11)
     texts = [" ".join(f"w{rng.randrange(100_000)}" for _ in range(3000)) for _ in range(250)]
