@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import stored
-from cohortlab.llm.membership import count_filter, depth_for
 from cohortlab.llm.text import PrefixHash, chunks, mix, utf8
 
 Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -99,38 +98,23 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
 
 
-def anchored_runs(rows: DataFrame, symbols: Symbols, width: int) -> DataFrame:
+def anchored_runs(rows: DataFrame, symbols: Symbols, width: int, *columns: str) -> DataFrame:
     """The runs that matter beyond their own text, with ``row`` and ``place``.
 
     ``again`` marks runs that repeat whole, and ``branches`` those whose anchor
     has several surroundings; of the runs that are the same there, one is
     ``first``. The anchor lies ``before`` symbols behind the run's beginning.
+    ``columns`` may add ``path``, the hash of all that the run's windows cover.
     """
     found = rows.mapInArrow(_runs_of(symbols, width),
                             "anchor long, path long, row long, place long, before short, known boolean")
     by_path, whole = Window.partitionBy("anchor").orderBy("path"), Window.partitionBy("anchor")
     same = [F.coalesce(F.col("path") == other.over(by_path), F.lit(False)) for other in (F.lag("path"), F.lead("path"))]
     return stored(found.select(
-        "anchor", "row", "place", "before", (F.col("known") | same[0] | same[1]).alias("again"), (~same[0]).alias("first"),
+        "anchor", "row", "place", "before", *columns, (F.col("known") | same[0] | same[1]).alias("again"), (~same[0]).alias("first"),
         (F.min("path").over(whole) != F.max("path").over(whole)).alias("branches")).where("again or branches"), "repeats")
 
 
-def repeated_places(docs: DataFrame, symbols: Symbols, width: int, open_runs: Callable[[DataFrame, object], DataFrame]) -> DataFrame:
-    """``row`` and ``place`` of all runs of windows that occur again anywhere.
-
-    ``open_runs`` finds the repeated windows of runs whose anchor has several
-    surroundings; it gets the documents and a broadcast filter of those
-    anchors with the number of their runs. The filter may let others pass or
-    report more runs, which adds work and no error.
-    """
-    rows = identified(docs)
-    found = anchored_runs(rows, symbols, width)
-    branching = found.where("branches").groupBy("anchor").count().select(F.col("anchor").alias("key"), "count")
-    anchors = count_filter(branching, depth_for(found.where("branches").count()))
-    shared = docs.sparkSession.sparkContext.broadcast(anchors)
-    return found.where("again").select("row", "place").union(open_runs(rows, shared))
-
-
 def spans(places: np.ndarray, width: int) -> list[tuple[int, int]]:
     """Maximal runs of symbols that the windows at these places cover."""
     places = np.sort(places)

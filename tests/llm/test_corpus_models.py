@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlab.llm import likelihood as K
@@ -120,3 +121,27 @@ def test_fingerprints_estimate_likeness(spark):
     assert sum(errors) / len(errors) < 0.03
     assert M.with_next(prints.limit(0), "doc_id", {"n": "text"}).count() == 0
     assert M.with_next(docs.where("doc_id = 0"), "doc_id", {"n": "text"}).first().n == texts[0]
+
+
+def test_passages_with_one_hash_are_told_apart_by_their_words(spark, monkeypatch):
+    """The first attempt takes "left" and "right" for the same word."""
+    attempts, hashed = [], P._words
+
+    def careless(attempt):
+        attempts.append(attempt)
+        symbols = hashed(attempt)
+
+        def run(raw, at):
+            words, first = symbols(raw, at)
+            if attempt == 0:
+                left, right = symbols(np.frombuffer(b"left right", np.uint8), np.array([0, 10]))[0]
+                words = np.where(words == right, left, words)
+            return words, first
+        return run
+
+    monkeypatch.setattr(P, "_words", careless)
+    line = "one two three four {} five six seven eight"
+    texts = [line.format("left"), line.format("right"), "so " + line.format("up"), line.format("up")]
+    rows = P.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=6).collect()
+    assert attempts == [0, 1]
+    assert {r.doc_id: r.kept for r in rows} == {0: texts[0], 1: texts[1], 2: "so", 3: ""}
