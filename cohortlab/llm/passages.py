@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.corpus import stored
-from cohortlab.llm.repeats import Symbols, anchored_runs, first_of_each, identified, packed, spans, with_places
+from cohortlab.llm.repeats import Symbols, anchored_runs, first_of_each, packed, spans
 from cohortlab.llm.text import PrefixHash, chunks, mix, utf8, word_hashes
 
 WIDTH = 35
@@ -60,10 +60,9 @@ def _edges(symbols: Symbols, width: int):
     return run
 
 
-def _repeats(docs: DataFrame, symbols: Symbols, width: int) -> DataFrame:
+def _repeats(rows: DataFrame, symbols: Symbols, width: int) -> DataFrame:
     """``row``, ``place`` and the hashed ``content`` of paths and edges used more than once."""
-    rows = identified(docs)
-    found = anchored_runs(rows, symbols, width, "path")
+    found = anchored_runs(rows.select("row", "text"), symbols, width, "path")
     branching = found.where("branches and first").groupBy("row").agg(F.collect_list(F.struct("place", "anchor")).alias("paths"))
     edges = rows.join(branching, "row").mapInArrow(
         _edges(symbols, width), "anchor long, content long, row long, place long, known boolean, copy boolean")
@@ -84,12 +83,13 @@ def repeated_passages(docs: DataFrame, *, width: int = WIDTH) -> DataFrame:
     give no rows.
     """
     key, text = docs.columns[:2]
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     schema = (f"key {docs.schema['key'].dataType.simpleString()}, n_words long, spans array<array<long>>, kept string, "
               "read array<struct<content: long, words: long>>")
     for attempt in count():
-        places = _repeats(docs, _words(attempt), width).select("row", F.struct("place", "content").alias("place"))
-        cut = stored(with_places(docs, places, "key", "text").mapInArrow(_cut(width), schema), "passages")
+        places = _repeats(docs, _words(attempt), width).groupBy("row").agg(F.collect_list(F.struct("place", "content")).alias("places"))
+        # Both joins take the same columns of docs by row, so that Spark shuffles the texts once.
+        cut = stored(docs.join(places, "row", "left").mapInArrow(_cut(width), schema), "passages")
         passages = cut.select(F.explode("read").alias("one")).groupBy("one.content")
         if passages.agg(F.min("one.words").alias("a"), F.max("one.words").alias("b")).where("a != b").isEmpty():
             return cut.drop("read").withColumnRenamed("key", key)
@@ -100,7 +100,7 @@ def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             sizes, covered, kept, contents, digests = [], [], [], [], []
-            for text, places in zip(batch["text"], batch["_places"]):
+            for text, places in zip(batch["text"], batch["places"]):
                 words = (text.as_py() or "").encode().split()
                 place, content = (places.values.field(name).to_numpy() if places.is_valid else np.zeros(0, np.int64) for name in ("place", "content"))
                 found = spans(place, width)
