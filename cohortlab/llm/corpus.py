@@ -17,6 +17,14 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of the rows is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written to shared storage and read back.
 

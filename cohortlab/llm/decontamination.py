@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.corpus import unused
+
 WINDOW = 10
 MAX_BLOCK_WORDS = 1_000_000
 """Item words in one automaton (some 400 bytes each in a Python worker)."""
@@ -234,7 +236,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, *, text: str = "text
     whatever the number of automata, and then cut at once.
     """
     place = docs.columns.index(text)
-    out = docs.withColumn("_spans", F.expr("cast(array() as array<array<int>>)"))
+    out = docs.withColumn(unused(docs, "_spans"), F.expr("cast(array() as array<array<int>>)"))
     for automaton in _automata(items, window, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
         out = out.mapInArrow(_add_spans(shared, place), out.schema)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import tasks
+from cohortlab.llm.corpus import tasks, unused
 
 SHINGLE = 5
 BINS = 256
@@ -29,25 +29,26 @@ def with_fingerprint(df: DataFrame, text: str, name: str, *, shingle: int = SHIN
     ``shingle`` words is one run.
     """
     kept = [F.col(f"`{c}`") for c in df.columns if c != name]
+    split, ordered, bins, full = (unused(df, c) for c in ("_words", "_sorted", "_bins", "_filled"))
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[ \t-\r]+"), "")
-    df = df.select(*kept, words.alias("_words"))
-    hashed = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - shingle, F.lit(0))),
-                         lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(shingle))))
+    df = df.select(*kept, words.alias(split))
+    hashed = F.transform(F.sequence(F.lit(0), F.greatest(F.size(split) - shingle, F.lit(0))),
+                         lambda i: F.xxhash64(*(F.get(split, i + k) for k in range(shingle))))
     # One largest value per bin closes it, so every bin has a least value.
     closed = F.array(*(F.lit((b - 256 if b > 127 else b) * (1 << 56) | _REST) for b in range(BINS)))
-    df = df.select(*kept, F.when(F.size("_words") > 0, F.sort_array(F.concat(hashed, closed))).alias("_sorted"))
-    first = F.filter("_sorted", lambda x, i: (i == 0) | (F.shiftright(x, 56) != F.shiftright(F.get("_sorted", i - 1), 56)))
-    df = df.select(*kept, F.transform(first, lambda x: F.when(x.bitwiseAND(F.lit(_REST)) != _REST, x)).alias("_bins"))
-    filled = F.filter(F.transform("_bins", lambda x, i: F.struct(i.alias("bin"), x.alias("least"))), lambda b: b.least.isNotNull())
-    df = df.select(*kept, "_bins", filled.alias("_filled"))
+    df = df.select(*kept, F.when(F.size(split) > 0, F.sort_array(F.concat(hashed, closed))).alias(ordered))
+    first = F.filter(ordered, lambda x, i: (i == 0) | (F.shiftright(x, 56) != F.shiftright(F.get(ordered, i - 1), 56)))
+    df = df.select(*kept, F.transform(first, lambda x: F.when(x.bitwiseAND(F.lit(_REST)) != _REST, x)).alias(bins))
+    filled = F.filter(F.transform(bins, lambda x, i: F.struct(i.alias("bin"), x.alias("least"))), lambda b: b.least.isNotNull())
+    df = df.select(*kept, bins, filled.alias(full))
 
     def borrowed(x: Column, i: Column) -> Column:
-        probes = [F.get("_bins", F.xxhash64(i, F.lit(k)).bitwiseAND(F.lit(BINS - 1)).cast("int")) for k in range(_PROBES)]
+        probes = [F.get(bins, F.xxhash64(i, F.lit(k)).bitwiseAND(F.lit(BINS - 1)).cast("int")) for k in range(_PROBES)]
         # Sparse texts: the filled bin that comes first in this bin's own random order.
-        nearest = F.array_min(F.transform("_filled", lambda b: F.struct(F.xxhash64(i, b.bin, F.lit("order")).alias("at"), b.least.alias("least"))))
+        nearest = F.array_min(F.transform(full, lambda b: F.struct(F.xxhash64(i, b.bin, F.lit("order")).alias("at"), b.least.alias("least"))))
         return F.coalesce(x, *probes, nearest.least)
 
-    digits = F.transform("_bins", lambda x, i: F.substring(F.hex(borrowed(x, i).bitwiseAND(F.lit((1 << BITS) - 1))), 1, 1))
+    digits = F.transform(bins, lambda x, i: F.substring(F.hex(borrowed(x, i).bitwiseAND(F.lit((1 << BITS) - 1))), 1, 1))
     return df.select(*kept, F.coalesce(F.lower(F.array_join(digits, "")), F.lit("")).alias(name))
 
 

@@ -145,3 +145,10 @@ def test_passages_with_one_hash_are_told_apart_by_their_words(spark, monkeypatch
     rows = P.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=6).collect()
     assert attempts == [0, 1]
     assert {r.doc_id: r.kept for r in rows} == {0: texts[0], 1: texts[1], 2: "so", 3: ""}
+
+
+def test_fingerprints_beside_columns_named_like_helpers(spark):
+    docs = spark.createDataFrame([("a b c d e f", 1, 2, 3, 4)], "text string, _words int, _sorted int, _bins int, _FILLED int")
+    row = M.with_fingerprint(docs, "text", "print").first()
+    assert tuple(row)[:5] == ("a b c d e f", 1, 2, 3, 4)
+    assert row.print == M.with_fingerprint(docs.select("text"), "text", "print").first().print

@@ -62,3 +62,9 @@ def test_spans_of_several_automata_are_cut_at_once(spark):
     for block_words in (D.MAX_BLOCK_WORDS, 1):
         kept = D.remove_contamination(docs, items, window=4, block_words=block_words)
         assert {r.doc_id: r.text for r in kept.collect()} == {1: "1 2 3 4 5 6 7 ", 2: "x y  z 1 2 3 4"}
+
+
+def test_documents_keep_a_column_named_like_a_helper(spark):
+    docs = spark.createDataFrame([(1, "9 8 a b c d 7 6 5 4", "mine")], "doc_id long, text string, _spans string")
+    kept = D.remove_contamination(docs, spark.createDataFrame([("a", "a b c d")], "item_id string, text string"), window=4)
+    assert [tuple(r) for r in kept.collect()] == [(1, "9 8  7 6 5 4", "mine")]
