@@ -8,13 +8,14 @@ is found in one pass whatever its length and whichever items share it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.corpus import unused
+from cohortlab.llm.corpus import stored, unused
 
 WINDOW = 10
 MAX_BLOCK_WORDS = 1_000_000
@@ -158,6 +159,18 @@ def _automata(items: DataFrame, window: int, block_words: int) -> Iterator[ItemA
     yield ItemAutomaton(block, window)
 
 
+def _matched(docs: DataFrame, automata: Iterator[ItemAutomaton], found: Callable[[Broadcast], Callable]) -> DataFrame:
+    """The documents after each automaton in turn. What one finds is stored
+    before the next is built, so driver and workers hold one at a time."""
+    for n, automaton in enumerate(automata):
+        if n:
+            docs = stored(docs, "matches")
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        docs = docs.mapInArrow(found(shared), docs.schema)
+    return docs
+
+
 def contamination(docs: DataFrame, items: DataFrame, *, window: int = WINDOW,
                   block_words: int = MAX_BLOCK_WORDS) -> DataFrame:
     """Contaminated words of each document.
@@ -168,15 +181,14 @@ def contamination(docs: DataFrame, items: DataFrame, *, window: int = WINDOW,
     ``items`` (sorted keys of the items found). A NULL or empty text has no
     words and no spans. Repeated rows are each reported. Without items
     nothing is contaminated. Items beyond ``block_words`` form further
-    automata, applied to the documents one after another.
+    automata, applied to the documents one after another, with the documents
+    stored in between.
     """
     key, text = docs.columns[:2]
     out = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                       F.expr("cast(array() as array<array<int>>)").alias("spans"),
                       F.expr("cast(array() as array<string>)").alias("items"))
-    for automaton in _automata(items, window, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        out = out.mapInArrow(_add_matches(shared), out.schema)
+    out = _matched(out, _automata(items, window, block_words), _add_matches)
     return out.select(F.col("key").alias(key), "n_words", "spans", "items")
 
 
@@ -237,9 +249,7 @@ def remove_contamination(docs: DataFrame, items: DataFrame, *, text: str = "text
     """
     place = docs.columns.index(text)
     out = docs.withColumn(unused(docs, "_spans"), F.expr("cast(array() as array<array<int>>)"))
-    for automaton in _automata(items, window, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        out = out.mapInArrow(_add_spans(shared, place), out.schema)
+    out = _matched(out, _automata(items, window, block_words), lambda shared: _add_spans(shared, place))
     return out.mapInArrow(_cut_spans(place, min_words, max_share), docs.schema)
 
 
