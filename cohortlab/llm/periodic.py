@@ -154,7 +154,13 @@ def runs(symbols: np.ndarray, first: np.ndarray, *, copies: int = COPIES, least:
     begin, q, start, of_text = begin[use], q[use], start[use], of_text[use]
     use = (symbols[start] == symbols[start + q]) & (symbols[(start + begin) // 2] == symbols[(start + begin) // 2 + q])
     found: dict[tuple[int, int], int] = {}
+    ended: dict[int, list[tuple[int, int]]] = {}
+    use = np.flatnonzero(use)
+    use = use[np.argsort(q[use], kind="stable")]
     for b, p, s, edge in zip(*(x[use].tolist() for x in (begin, q, start, of_text))):
+        # squares of a multiple of a known run's period lie in that run and end with it
+        if any(known <= b and p % period == 0 for known, period in ended.get(b + 2 * p, ())):
+            continue
         if not np.array_equal(symbols[s:b], symbols[s + p : b + p]):
             continue
         step = 64
@@ -166,7 +172,8 @@ def runs(symbols: np.ndarray, first: np.ndarray, *, copies: int = COPIES, least:
                 break
             s, step = back, 2 * step
         extent = s, b + 2 * p - s
-        found[extent] = min(p, found.get(extent, p))
+        found.setdefault(extent, p)
+        ended.setdefault(b + 2 * p, []).append((s, p))
     return sorted((s, length, p) for (s, length), p in found.items())
 
 

@@ -46,6 +46,13 @@ def test_runs(copies, least):
     assert P.runs(symbols, first, copies=copies, least=least) == want
 
 
+def test_one_long_repetition():
+    """Its many squares of 2, 3, 4 ... periods are not followed one by one."""
+    for unit in (1, 7):
+        symbols = np.tile(np.arange(unit, dtype=np.uint64), 700_000 // unit)
+        assert P.runs(symbols, np.array([0, len(symbols)])) == [(0, 700_000, unit)]
+
+
 def test_collapsed_texts(spark):
     rows = [(1, "x  a b a b a b a b\ta y"), (2, None), (3, ""), (4, " \n"), (5, "no no no no no no"), (6, "one two"),
             (6, "one two"), (None, "a b " * 40_000), (7, "é è " * 4)]
