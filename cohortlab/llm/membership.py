@@ -66,7 +66,7 @@ class CountFilter:
 
 def middle(level: np.ndarray) -> np.ndarray:
     """The middle of the counts that share a level: 0, 1, 2.5, 5.5, ..."""
-    return np.where(level > 0, 0.75 * np.exp2(level) - 0.5, 0.0)
+    return np.where(level > 0, 0.75 * np.exp2(level, dtype=np.float64) - 0.5, 0.0)
 
 
 def _places(keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:

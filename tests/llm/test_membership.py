@@ -29,3 +29,8 @@ def test_repeated_rows_add_up_and_no_rows(spark):
     found = B.count_filter(spark.createDataFrame([(5, 1), (5, 2), (5, 1), (-7, 1)], "key long, count long"), 2)
     assert found.levels(np.array([5, -7], np.int64).view(np.uint64)).tolist() == [3, 1]
     assert B.count_filter(spark.createDataFrame([], "key long, count long"), 3).counts(np.array([5], np.uint64)).tolist() == [0.0]
+
+
+def test_middle_of_levels_kept_in_bytes():
+    """Counts beyond the range of half precision stay exact."""
+    assert B.middle(np.array([0, 1, 2, 17, 40], np.uint8)).tolist() == [0.0, 1.0, 2.5, 98303.5, 0.75 * 2**40 - 0.5]
