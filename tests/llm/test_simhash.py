@@ -71,6 +71,12 @@ def test_near_duplicates(spark):
     assert S.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_grouping_broadcasts_nothing(spark):
+    """Fingerprints grow with the documents, so none of them go through the driver."""
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "another")], "doc_id long, text string")
+    assert "Broadcast" not in S.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documents_without_a_key_of_their_own(spark):
     """Different texts stay, whether their keys are NULL or repeated."""
     a, b, c = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
