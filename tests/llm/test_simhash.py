@@ -75,6 +75,7 @@ def test_grouping_broadcasts_nothing(spark):
     """Fingerprints grow with the documents, so none of them go through the driver."""
     docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "another")], "doc_id long, text string")
     assert "Broadcast" not in S.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in S.keep_one_of_each(docs)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_documents_without_a_key_of_their_own(spark):
