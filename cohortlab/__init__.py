@@ -16,4 +16,4 @@ Layout:
 * ``streaming`` -- Structured Streaming ingestion and incremental rollups.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

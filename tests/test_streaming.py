@@ -155,3 +155,14 @@ def test_replaced_export_is_read_anew(spark, tmp_path):
     assert active() == active() == {1: 2, 2: 1}
     export([3, 3, 3, 4])
     assert active() == active() == {3: 3, 4: 1}
+
+
+def state_folders(root) -> list[str]:
+    return [folder for folder, _, _ in os.walk(root) if os.path.basename(folder) == "state"]
+
+
+def test_ingest_keeps_no_keys_in_executors(spark, sf_small, run_root):
+    """Keys of all time outgrow a state store, so they are looked up in the tables."""
+    users = TB.read_table(spark, sf_small, TB.USERS)
+    ingest.ingest_events(spark, TB.table_path(sf_small, TB.EVENTS), users, run_root)
+    assert os.path.isdir(os.path.join(run_root, "_checkpoint")) and not state_folders(run_root)
