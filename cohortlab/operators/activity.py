@@ -17,23 +17,20 @@ EVENT_ROLLUP_COLUMNS = ["user_id", "first_app_open_at", "last_app_open_at",
                         "app_open_count", "receipt_scan_count", "active_days"]
 
 
-def user_event_rollup(staged_events: DataFrame, with_open_dates: bool = False) -> DataFrame:
-    """Per user: first and last open, open and scan counts, distinct active days.
-
-    Takes staged events (one row per event_id).  Aggregates first to
-    (user, day) and then to user, which replaces a distinct count with a plain
-    count of day rows and keeps both shuffles small.  ``with_open_dates``
-    also keeps the sorted dates with an open (``open_dates``), so retention
-    flags can come from the same pass.
-    """
+def user_days(staged_events: DataFrame) -> DataFrame:
+    """Per user and active day: first and last open, open and scan counts."""
     is_open = X.is_open("event_name")
-    daily = (staged_events
-             .where(F.col("user_id").isNotNull())
-             .groupBy("user_id", "event_date")
-             .agg(F.min(F.when(is_open, F.col("event_ts"))).alias("first_open"),
-                  F.max(F.when(is_open, F.col("event_ts"))).alias("last_open"),
-                  F.count_if(is_open).alias("opens"),
-                  F.count_if(X.is_scan("event_name")).alias("scans")))
+    return (staged_events
+            .where(F.col("user_id").isNotNull())
+            .groupBy("user_id", "event_date")
+            .agg(F.min(F.when(is_open, F.col("event_ts"))).alias("first_open"),
+                 F.max(F.when(is_open, F.col("event_ts"))).alias("last_open"),
+                 F.count_if(is_open).alias("opens"),
+                 F.count_if(X.is_scan("event_name")).alias("scans")))
+
+
+def rollup_days(daily: DataFrame, with_open_dates: bool = False) -> DataFrame:
+    """The per-user rollup of ``user_days``, one row per user and day."""
     aggs = [F.min("first_open").alias("first_app_open_at"),
             F.max("last_open").alias("last_app_open_at"),
             F.sum("opens").cast("bigint").alias("app_open_count"),
@@ -45,6 +42,18 @@ def user_event_rollup(staged_events: DataFrame, with_open_dates: bool = False) -
     return daily.groupBy("user_id").agg(*aggs)
 
 
+def user_event_rollup(staged_events: DataFrame, with_open_dates: bool = False) -> DataFrame:
+    """Per user: first and last open, open and scan counts, distinct active days.
+
+    Takes staged events (one row per event_id).  Aggregates first to
+    (user, day) and then to user, which replaces a distinct count with a plain
+    count of day rows and keeps both shuffles small.  ``with_open_dates``
+    also keeps the sorted dates with an open (``open_dates``), so retention
+    flags can come from the same pass.
+    """
+    return rollup_days(user_days(staged_events), with_open_dates)
+
+
 TRANSACTION_ROLLUP_COLUMNS = ["user_id", "first_transaction_at",
                               "completed_transactions", "gross_transaction_value"]
 

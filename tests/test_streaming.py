@@ -166,3 +166,9 @@ def test_ingest_keeps_no_keys_in_executors(spark, sf_small, run_root):
     users = TB.read_table(spark, sf_small, TB.USERS)
     ingest.ingest_events(spark, TB.table_path(sf_small, TB.EVENTS), users, run_root)
     assert os.path.isdir(os.path.join(run_root, "_checkpoint")) and not state_folders(run_root)
+
+
+@pytest.mark.parametrize("stream", [rollups.stream_daily_active_users, rollups.stream_user_activity])
+def test_rollups_keep_no_keys_in_executors(spark, sf_small, run_root, stream):
+    stream(spark, TB.table_path(sf_small, TB.EVENTS), run_root)
+    assert os.path.isdir(os.path.join(run_root, "_checkpoint")) and not state_folders(run_root)
