@@ -106,27 +106,34 @@ def check_accepted_values(raw: T.RawTables) -> DataFrame:
     return _union([rejected_values(raw.table(t), t, c, v) for t, c, v in ACCEPTED])
 
 
-def orphan_values(child: DataFrame, child_table: str, child_col: str,
-                  parent: DataFrame, parent_col: str) -> DataFrame:
+def orphan_values(children: list[tuple[DataFrame, str, str]], parent: DataFrame, parent_col: str) -> DataFrame:
     """Non-NULL child values that equal no parent value, with child row counts.
 
-    The child is reduced to distinct values with counts before the anti-join,
-    so a heavy foreign key is one row by then.
+    ``children`` are (rows, table, column) that refer to one parent column.
+    Values of all of them and the parent are counted in one aggregate, so a
+    heavy value is one row per task and no table is sorted or joined.
     """
-    vals = (child.where(F.col(child_col).isNotNull())
-            .groupBy(F.col(child_col).alias("value"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
-    keys = parent.select(F.col(parent_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    return (vals.join(keys, "value", "left_anti")
-                .select(F.lit(child_table).alias("child_table"),
-                        F.lit(child_col).alias("child_column"),
-                        F.col("value").cast("bigint").alias("value"), "rows"))
+    names = [f"_{i}" for i in range(len(children))]
+
+    def counted(df: DataFrame, column: str, name: str) -> DataFrame:
+        ones = [F.lit(int(n == name)).cast("bigint").alias(n) for n in [*names, "_parent"]]
+        return df.where(F.col(column).isNotNull()).select(F.col(column).cast("bigint").alias("value"), *ones)
+
+    rows = _union([counted(df, column, name) for name, (df, _, column) in zip(names, children)]
+                  + [counted(parent, parent_col, "_parent")])
+    orphans = rows.groupBy("value").agg(*[F.sum(n).alias(n) for n in [*names, "_parent"]]).where("_parent = 0")
+    cells = F.array(*[F.struct(F.lit(table).alias("child_table"), F.lit(column).alias("child_column"), F.col(name).alias("rows"))
+                      for name, (_, table, column) in zip(names, children)])
+    return (orphans.select("value", F.explode(cells).alias("x")).where("x.rows > 0")
+            .select("x.child_table", "x.child_column", "value", "x.rows"))
 
 
 def check_relationship(raw: T.RawTables) -> DataFrame:
     """Foreign key values with no parent row, for every declared reference."""
-    return _union([orphan_values(raw.table(c), c, cc, raw.table(p), pc)
-                   for c, cc, p, pc in REFERENCES])
+    parents: dict[tuple[str, str], list[tuple[DataFrame, str, str]]] = {}
+    for child, column, *parent in REFERENCES:
+        parents.setdefault(tuple(parent), []).append((raw.table(child), child, column))
+    return _union([orphan_values(children, raw.table(p), c) for (p, c), children in parents.items()])
 
 
 def failing_rows(df: DataFrame, table: str, id_col: str, check: str, col: str) -> DataFrame:

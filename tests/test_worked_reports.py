@@ -161,3 +161,9 @@ def test_validate_sources(spark, source):
     assert {r[:4] for r in rows if r[3]} == {
         ("app_users", "user_id", "unique", 1), ("app_users", "acquisition_channel", "not_null", 1),
         ("app_users", "acquisition_channel", "accepted_values", 1), ("experiment_assignments", "variant", "accepted_values", 1)}
+
+
+def test_references_are_checked_without_joins(spark, source):
+    """Values are counted in one aggregate per parent column, not sorted for a join each."""
+    plan = jobs.check_relationship(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
