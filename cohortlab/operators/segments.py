@@ -51,24 +51,24 @@ def segment_transitions(staged_users: DataFrame, events: DataFrame, staged_txns:
                         first: str = "2025-01-31", last: str = "2026-02-28") -> DataFrame:
     """Users by lifecycle segment at each month's end and at the month's end before.
 
-    A user's facts are reduced to one entry per month, at most as many as
-    there are snapshots, and each snapshot adds up the entries through it.
-    Facts before the first snapshot's month belong to that month; those after
-    the last snapshot are left out.  Raw and staged events give the same.
+    A user's facts are reduced to one entry per calendar month where they are
+    read, with its active days as bits of a number, and each snapshot adds up
+    the entries through it.  Facts after the last snapshot are left out.  Raw
+    and staged events give the same.
     """
     begin, end = F.lit(first).cast("date"), F.lit(last).cast("date")
-    month = lambda day: F.greatest(F.last_day(day), begin).alias("month")
     none = lambda kind: F.lit(None).cast(kind)
-    days = (events.where(F.col("user_id").isNotNull() & (F.to_date("event_ts") <= end))
-            .groupBy("user_id", F.to_date("event_ts").alias("day")).agg(F.bool_or(X.is_open("event_name")).alias("opened")))
+    day = F.to_date("event_ts")
     completed = F.coalesce(F.col("status") == X.COMPLETED, F.lit(False))
-    facts = (days.select("user_id", month("day"), F.lit(1).alias("days"), F.when(F.col("opened"), F.col("day")).alias("opened"),
-                         F.lit(0).alias("payments"), none("decimal(12,2)").alias("value"), none("date").alias("paid"))
+    facts = (events.where(F.col("user_id").isNotNull() & (day <= end))
+             .select("user_id", F.last_day(day).alias("month"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.day(day)).alias("days"),
+                     F.when(X.is_open("event_name"), day).alias("opened"), F.lit(0).alias("payments"),
+                     none("decimal(12,2)").alias("value"), none("date").alias("paid"))
              .union(staged_txns.where(F.col("transaction_date") <= end).select(
-                 "user_id", month("transaction_date"), F.lit(0), none("date"), completed.cast("int"),
+                 "user_id", F.last_day("transaction_date"), none("bigint"), none("date"), completed.cast("int"),
                  F.when(completed, F.col("amount")), "transaction_date")))
     months = (facts.groupBy("user_id", "month")
-              .agg(F.sum("days").alias("days"), F.max("opened").alias("opened"), F.sum("payments").alias("payments"),
+              .agg(F.bit_count(F.bit_or("days")).alias("days"), F.max("opened").alias("opened"), F.sum("payments").alias("payments"),
                    F.sum("value").cast("decimal(38,2)").alias("value"), F.min("paid").alias("paid"))
               .groupBy("user_id").agg(F.collect_list(F.struct("month", "days", "opened", "payments", "value", "paid")).alias("months")))
     dates = F.transform(F.sequence(F.trunc(begin, "month"), end, F.expr("interval 1 month")), F.last_day)

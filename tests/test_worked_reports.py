@@ -167,3 +167,9 @@ def test_references_are_checked_without_joins(spark, source):
     """Values are counted in one aggregate per parent column, not sorted for a join each."""
     plan = jobs.check_relationship(spark, source)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_segment_facts_are_grouped_once(spark, source):
+    """Events go straight to user and month, without a shuffle by day before."""
+    plan = jobs.segment_transitions(spark, source)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 5
