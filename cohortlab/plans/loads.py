@@ -91,12 +91,20 @@ def load_source_tables(spark: SparkSession, source_dir: str, root: str | None =
         if name == TB.REWARDS:
             parents["transaction_id"] = (_written(spark, targets[TB.TRANSACTIONS], version)
                                          .select("transaction_id"))
-        c = L.classify(raw.table(name), name, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        kept: list[DataFrame] = []
+
+        def store(keys: DataFrame) -> DataFrame:
+            kept.append(keys.persist(StorageLevel.MEMORY_AND_DISK))
+            keys.count()
+            return keys
+
         try:
+            c = L.classify(raw.table(name), name, parents, store)
             targets[name].write(L.loaded(c), version)
             targets["quarantine"].write_part(L.quarantined(c, name), version, name)
         finally:
-            c.unpersist()
+            for keys in kept:
+                keys.unpersist()
 
     # Users first, then transactions (the ledger's parent), then the rest at once.
     for wave in ([TB.USERS], [TB.TRANSACTIONS], [TB.REWARDS, TB.EVENTS, TB.ASSIGNMENTS, TB.CAMPAIGNS]):

@@ -182,3 +182,24 @@ def test_null_and_unknown_parents(spark):
                "transaction_id": spark.createDataFrame([(3,)], "transaction_id bigint")}
     got = {r.reward_id: r._reason for r in L.classify(rows, TB.REWARDS, parents).collect()}
     assert got == dict.fromkeys([*range(50), 90]) | {91: "unknown transaction", 92: "unknown user"}
+
+
+def test_conflicting_keys_are_found_and_broadcast(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = spark.createDataFrame(
+        [(1, 5, None, day, 5, "bonus"), (1, None, 5, day, 5, "bonus"), (2, 5, 5, day, 5, "bonus"), (2, 5, 5, day, 5, "bonus"),
+         (3, 5, None, day, 5, "bonus"), (3, 5, None, day, 5, "earned")], TB.SCHEMAS[TB.REWARDS])
+    kept = []
+
+    def store(keys):
+        kept.append(keys.persist())
+        keys.count()
+        return keys
+
+    c = L.classify(rows, TB.REWARDS, store=store)
+    loaded, rejected = L.loaded(c), L.quarantined(c, TB.REWARDS)
+    assert "SortMergeJoin" not in loaded._jdf.queryExecution().executedPlan().toString()
+    assert [r.reward_id for r in loaded.collect()] == [2]
+    assert sorted(r.reason for r in rejected.collect()) == ["key held by several distinct rows"] * 3 + ["user_id is null"]
+    for keys in kept:
+        keys.unpersist()
