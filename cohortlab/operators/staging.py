@@ -50,6 +50,15 @@ def stage_users(users: DataFrame) -> DataFrame:
     return _unique_rows(users_lowered(users), ["user_id"], USER_COLUMNS)
 
 
+def typed_events(events: DataFrame) -> DataFrame:
+    """Typed events with lower-cased names, repeats included."""
+    return events.select(
+        F.col("event_id").cast("bigint").alias("event_id"),
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
+        X.lowered_name("event_name").alias("event_name"))
+
+
 def stage_events(events: DataFrame) -> DataFrame:
     """One row per event_id with its calendar date and lower-cased name.
 
@@ -57,14 +66,8 @@ def stage_events(events: DataFrame) -> DataFrame:
     equal rows is collapsing event_ids.  The rows are dealt by all their
     values, so the events of one user and day, or of no user, spread over tasks.
     """
-    return (events
-            .select(
-                F.col("event_id").cast("bigint").alias("event_id"),
-                F.col("user_id").cast("bigint").alias("user_id"),
-                F.col("event_ts").cast("timestamp_ntz").alias("event_ts"),
-                F.to_date("event_ts").alias("event_date"),
-                X.lowered_name("event_name").alias("event_name"))
-            .distinct())
+    return (typed_events(events).distinct()
+            .select("event_id", "user_id", "event_ts", F.to_date("event_ts").alias("event_date"), "event_name"))
 
 
 def stage_transactions(txns: DataFrame) -> DataFrame:

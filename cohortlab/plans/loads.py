@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -313,18 +313,24 @@ def read_event_table(spark: SparkSession, root: str) -> DataFrame:
 def write_event_partitions(df: DataFrame, root: str, load_id: str) -> None:
     """Write staged events as ``event_date=<d>/load_id=<id>`` partitions of the table.
 
-    Dynamic partition overwrite replaces exactly the (date, load) partitions
-    the rows fall in, and leaves every other partition alone.  Rows are
-    rebalanced on the date first, so each date is written as a few files
+    Rows are rebalanced on the date first, so each date is written as a few files
     (adaptive execution splits a date that is very large) rather than one
     small file per task and date.
     """
+    _write_partitions(df.hint("rebalance", "event_date"), root, load_id)
+
+
+def _write_partitions(df: DataFrame, root: str, load_id: str) -> None:
+    """Replace exactly the (date, load) partitions the rows fall in, by dynamic overwrite."""
     (df.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields]).withColumn("load_id", F.lit(load_id))
-       .hint("rebalance", "event_date")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("event_date", "load_id").parquet(root))
 
 
+EVENTS_PER_PART = 2_000_000
+"""Delivered events of one date that one task merges and writes."""
+
+
 def merge_new_events(spark: SparkSession, root: str, delivery: DataFrame, load_id: str) -> None:
     """Insert the delivery's events whose event_id the table does not hold yet.
 
@@ -335,19 +341,32 @@ def merge_new_events(spark: SparkSession, root: str, delivery: DataFrame, load_i
     load's own partitions are left out of the comparison, so rerunning or
     resuming a load rewrites them with the same rows and no event_id is ever
     stored twice.
+
+    Delivered events and existing ids are dealt once, by date and, on dates with
+    many events, by part of the ids.  Repeats collapse, known events go and the
+    partitions are written where the rows then are.
     """
-    staged = S.stage_events(delivery)
-    dates = [r["event_date"] for r in delivery.select(F.to_date("event_ts").alias("event_date")).distinct().collect()]
+    staged = S.typed_events(delivery).withColumn("event_date", F.to_date("event_ts"))
+    dates = staged.groupBy("event_date").count().collect()
     if not dates:
         return
-    on_dates = F.col("event_date").isin([d for d in dates if d is not None])
-    if None in dates:
-        on_dates = on_dates | F.col("event_date").isNull()
+    on_dates = F.col("event_date").isin([r["event_date"] for r in dates if r["event_date"] is not None])
     existing = (spark.read.schema(MERGED_EVENT_SCHEMA).parquet(root)
-                .where(on_dates & (F.col("load_id") != F.lit(load_id)))
-                .select("event_date", "event_id"))
-    new = staged.join(existing, ["event_date", "event_id"], "left_anti")
-    write_event_partitions(new, root, load_id)
+                .where(on_dates & (F.col("load_id") != F.lit(load_id)) & F.col("event_id").isNotNull())
+                .select("event_date", "event_id", F.lit(True).alias("_known")))
+    large = {r["event_date"]: -(-r["count"] // EVENTS_PER_PART) for r in dates if r["count"] > EVENTS_PER_PART}
+    parts = reduce(lambda other, d: F.when(F.col("event_date").eqNullSafe(F.lit(d)), large[d]).otherwise(other),
+                   large, F.lit(1))
+    dealt = (staged.withColumn("_known", F.lit(False)).unionByName(existing, allowMissingColumns=True)
+             .withColumn("_part", F.pmod(F.xxhash64("event_id"), parts))
+             .repartition("event_date", "_part"))
+    same_id = Window.partitionBy("event_date", "_part", "event_id")
+    in_order = same_id.orderBy("user_id", "event_ts", "event_name")
+    # Equal rows share a rank, which is the number of the first of them.
+    new = (dealt.withColumn("_first", F.row_number().over(in_order) == F.rank().over(in_order))
+           .withColumn("_known", F.max("_known").over(same_id))
+           .where(F.col("_first") & ~F.col("_known")))
+    _write_partitions(new, root, load_id)
 
 
 USER_SCHEMA = TB.SCHEMAS[TB.USERS]

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import loading as L
+from cohortlab.operators.staging import stage_events
 from cohortlab.plans import jobs, loads
 from cohortlab.plans.reference_sql import reference_sql
 from cohortlab.sources import tables as TB
@@ -154,7 +155,6 @@ def test_findings_files_read_back_exactly(spark, sf_small, root):
 
 
 def test_incremental_merge_is_idempotent_and_resumes(spark, odd_dir, root):
-    from cohortlab.operators.staging import stage_events
     events = TB.read_table(spark, odd_dir, TB.EVENTS)
     staged = stage_events(events)
     loads.write_event_partitions(staged.where("event_ts < timestamp_ntz'2025-07-01 00:00:00'"),
@@ -203,3 +203,19 @@ def test_conflicting_keys_are_found_and_broadcast(spark):
     assert sorted(r.reason for r in rejected.collect()) == ["key held by several distinct rows"] * 3 + ["user_id is null"]
     for keys in kept:
         keys.unpersist()
+
+
+def test_merge_deals_dates_with_many_events_in_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(loads, "EVENTS_PER_PART", 3)
+    busy, quiet = dt.datetime(2025, 1, 1, 9), dt.datetime(2025, 1, 2, 9)
+    rows = [(n, 7, busy, "App_Open") for n in range(20)] * 2 + [(50, None, quiet, None)] * 2
+    events = spark.createDataFrame(rows, TB.SCHEMAS[TB.EVENTS])
+    # An event that the table holds stays as it is, whatever the delivery says of it.
+    held = spark.createDataFrame([(4, 1, busy, "held")], TB.SCHEMAS[TB.EVENTS])
+    loads.merge_new_events(spark, root, events.limit(0), "none")
+    loads.write_event_partitions(stage_events(held), root, "initial")
+    for load in ("next", "next", "later"):
+        loads.merge_new_events(spark, root, events, load)
+        got = {r.event_id: (r.user_id, r.event_name) for r in loads.read_event_table(spark, root).collect()}
+        assert loads.read_event_table(spark, root).count() == 21
+        assert got == dict.fromkeys(range(20), (7, "app_open")) | {4: (1, "held"), 50: (None, None)}
