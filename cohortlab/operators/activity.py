@@ -54,6 +54,35 @@ def user_event_rollup(staged_events: DataFrame, with_open_dates: bool = False) -
     return rollup_days(user_days(staged_events), with_open_dates)
 
 
+def delivered_event_rollup(typed_events: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``user_event_rollup`` of events with their copies, and each user's days with an open.
+
+    Copies change counts only, so those of ``repeated`` (see
+    ``staging.repeated_events``) are taken off again and the events need not be
+    made distinct.  Days are bits of one number per user and span of 64 days;
+    ``open_spans`` lists the spans with an open (``retention.opened_in_spans``).
+    """
+    values = ["user_id", "event_ts", "event_name"]
+    counted = (typed_events.select(*values, F.lit(1).cast("bigint").alias("n"))
+               .union(repeated.select(*values, -F.col("copies"))))
+    is_open = X.is_open("event_name")
+    day = F.unix_date(F.to_date("event_ts"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
+    spans = (counted.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", F.shiftright(day, 6).alias("span"))
+             .agg(F.bit_or(bit).alias("days"), F.bit_or(F.when(is_open, bit)).alias("open_days"),
+                  F.min(F.when(is_open, F.col("event_ts"))).alias("first_open"),
+                  F.max(F.when(is_open, F.col("event_ts"))).alias("last_open"),
+                  F.sum(F.when(is_open, F.col("n")).otherwise(0)).alias("opens"),
+                  F.sum(F.when(X.is_scan("event_name"), F.col("n")).otherwise(0)).alias("scans")))
+    # Events without a time have no bit and count as one day, as in ``rollup_days``.
+    return (spans.groupBy("user_id")
+            .agg(F.min("first_open").alias("first_app_open_at"), F.max("last_open").alias("last_app_open_at"),
+                 F.sum("opens").alias("app_open_count"), F.sum("scans").alias("receipt_scan_count"),
+                 F.sum(F.coalesce(F.bit_count("days"), F.lit(1))).alias("active_days"),
+                 F.collect_list(F.when(F.col("open_days").isNotNull(), F.struct("span", "open_days"))).alias("open_spans")))
+
+
 TRANSACTION_ROLLUP_COLUMNS = ["user_id", "first_transaction_at",
                               "completed_transactions", "gross_transaction_value"]
 

@@ -57,6 +57,9 @@ def post_assignment_activity(assignments: DataFrame, events: DataFrame,
                              days: int = 7) -> DataFrame:
     """Per assignment with activity: returned (any open) and distinct active dates."""
     wd = _window_days(assignments, days)
+    # Only events on a date that some window touches are aggregated; the dates are bounded by the calendar.
+    touched = F.broadcast(wd.select(F.col("_day").alias("_touched")).distinct())
+    events = events.join(touched, F.to_date("event_ts") == F.col("_touched"), "left_semi")
     j = wd.join(event_day_bounds(events), ["user_id", "_day"])
     active = (F.col("_last") > F.col("assigned_at")) & (F.col("_first") <= F.col("_end"))
     opened = F.coalesce((F.col("_last_open") > F.col("assigned_at"))

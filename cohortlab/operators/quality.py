@@ -195,10 +195,7 @@ def _failures(raw: T.RawTables, table: str, column: str, test: str, arg) -> Data
         out = (df.where(c.isNotNull() & ~c.isin(arg)).select(c).distinct()
                  .agg(F.count(F.lit(1)).alias("failures")))
     elif test == "relationships":
-        parent = raw.table(arg[0]).select(F.col(arg[1]).alias("_k")).distinct()
-        vals = (df.where(c.isNotNull()).groupBy(c.alias("_k"))
-                  .agg(F.count(F.lit(1)).alias("n")))
-        out = vals.join(parent, "_k", "left_anti").agg(F.sum("n").alias("failures"))
+        out = orphan_values([(df, table, column)], raw.table(arg[0]), arg[1]).agg(F.sum("rows").alias("failures"))
     else:
         raise ValueError(f"unknown test {test}")
     return _test_row(out, table, column, test)
@@ -219,11 +216,13 @@ def _not_null_failures(raw: T.RawTables, table: str, columns: list[str]) -> Data
                          (F.col("null_rows") == 0).alias("passed"))
 
 
-def validate_sources(raw: T.RawTables) -> DataFrame:
+def validate_sources(raw: T.RawTables, repeated_events: DataFrame | None = None) -> DataFrame:
     """Runs the fourteen declared source tests; one row per test.
 
     Not-null tests of a table share one scan; uniqueness, accepted values
     and relationships each reduce the column to distinct values first.
+    ``repeated_events``, one row per event_id held by several rows, saves
+    looking for them again.
     """
     parts = []
     not_null: dict[str, list[str]] = {}
@@ -232,5 +231,9 @@ def validate_sources(raw: T.RawTables) -> DataFrame:
             not_null.setdefault(table, []).append(column)
     for table, columns in not_null.items():
         parts.append(_not_null_failures(raw, table, columns))
-    parts += [_failures(raw, *t) for t in SOURCE_TESTS if t[2] != "not_null"]
+    for t in SOURCE_TESTS:
+        if t[:3] == (T.EVENTS, "event_id", "unique") and repeated_events is not None:
+            parts.append(_test_row(repeated_events.agg(F.count(F.lit(1)).alias("failures")), *t[:3]))
+        elif t[2] != "not_null":
+            parts.append(_failures(raw, *t))
     return _union(parts)

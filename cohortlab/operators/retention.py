@@ -39,10 +39,24 @@ def opened_on(offset: int, dates: str = "open_dates", signup: str = "signup_date
                       F.lit(False))
 
 
-def retention_flags(bands: dict[str, tuple[int, int]] | None = None) -> list[Column]:
-    """The banded 0/1 retention flags of a user row holding ``open_dates``."""
+def opened_in_spans(lo: int, hi: int, spans: str = "open_spans", signup: str = "signup_date") -> Column:
+    """``opened_between`` for days kept as bits of 64-day spans (``activity.delivered_event_rollup``)."""
+    all_days = F.lit(-1).cast("bigint")
+
+    def hit(s: Column) -> Column:
+        begin = F.unix_date(F.date_add(F.col(signup), lo)) - s["span"] * 64
+        end = begin + (hi - lo)
+        days = (s["open_days"].bitwiseAND(F.call_function("shiftleft", all_days, F.greatest(begin, F.lit(0))))
+                .bitwiseAND(F.call_function("shiftrightunsigned", all_days, 63 - F.least(end, F.lit(63)))))
+        return (begin <= 63) & (end >= 0) & (days != 0)
+
+    return F.coalesce(F.exists(F.col(spans), hit), F.lit(False))
+
+
+def retention_flags(bands: dict[str, tuple[int, int]] | None = None, opened=opened_between) -> list[Column]:
+    """The banded 0/1 retention flags of a user row holding ``open_dates``, or what ``opened`` reads."""
     bands = bands or BANDS
-    return [opened_between(lo, hi).cast("int").alias(name) for name, (lo, hi) in bands.items()]
+    return [opened(lo, hi).cast("int").alias(name) for name, (lo, hi) in bands.items()]
 
 
 def with_open_dates(staged_users: DataFrame, open_dates: DataFrame) -> DataFrame:

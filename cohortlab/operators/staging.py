@@ -70,6 +70,22 @@ def stage_events(events: DataFrame) -> DataFrame:
             .select("event_id", "user_id", "event_ts", F.to_date("event_ts").alias("event_date"), "event_name"))
 
 
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Events delivered more than once, with the number of their further ``copies``.
+
+    Rows sharing an event_id are identical redeliveries.  The name is kept as
+    app open, receipt scan or NULL, so that only numbers are aggregated.
+    """
+    kind = F.when(X.is_open("event_name"), 1).when(X.is_scan("event_name"), 2)
+    return (typed_events(events).where(F.col("event_id").isNotNull())
+            .groupBy("event_id")
+            .agg(F.max("user_id").alias("user_id"), F.max("event_ts").alias("event_ts"), F.max(kind).alias("_kind"),
+                 (F.count(F.lit(1)) - 1).alias("copies"))
+            .where(F.col("copies") > 0)
+            .select("event_id", "user_id", "event_ts",
+                    F.when(F.col("_kind") == 1, X.OPEN).when(F.col("_kind") == 2, X.SCAN).alias("event_name"), "copies"))
+
+
 def stage_transactions(txns: DataFrame) -> DataFrame:
     """One row per transaction_id with its calendar date and lower-cased status.
 

@@ -200,9 +200,10 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None, *
     """Rebuild the staging and intermediate views and the five marts.
 
     Source tests are written first, as a side table, and do not stop the
-    build.  The user activity layer feeds three marts, so it is persisted
-    once for the build.  The mart tables go to ``schema``, which is created
-    if needed, or to the current one; the views belong to the session.
+    build.  The repeated events they find and the user activity layer, which
+    feeds four marts, are persisted for the build.  The mart tables go to
+    ``schema``, which is created if needed, or to the current one; the views
+    belong to the session.
     Returns one row per relation with its kind and row count.
     """
     root = root or job_dir(spark, "marts", source_dir)
@@ -210,9 +211,28 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None, *
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     table_of = {n: f"{schema}.{n}" if schema else n for n in MARTS}
     raw = TB.RawTables(spark, source_dir)
-    tests = Q.validate_sources(raw)
-    VersionedTable(spark, f"{root}/source_tests", tests.schema).replace(tests)
+    repeated = S.repeated_events(raw.events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tests = Q.validate_sources(raw, repeated)
+        VersionedTable(spark, f"{root}/source_tests", tests.schema).replace(tests)
+        view_rows = _build_models(spark, raw, repeated, root, table_of)
+    finally:
+        repeated.unpersist()
+
+    rows = [_row_count(spark.table(n), n, "view") if n not in view_rows else
+            spark.range(1).select(F.lit(n).alias("relation"), F.lit("view").alias("kind"),
+                                  F.lit(view_rows[n]).cast("bigint").alias("rows")) for n in VIEWS]
+    return _union(rows + [_row_count(spark.table(table_of[n]), n, "table") for n in MARTS])
+
 
+def _row_count(df: DataFrame, relation: str, kind: str) -> DataFrame:
+    return (df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            .select(F.lit(relation).alias("relation"), F.lit(kind).alias("kind"), "rows"))
+
+
+def _build_models(spark: SparkSession, raw: TB.RawTables, repeated: DataFrame, root: str,
+                  table_of: dict[str, str]) -> dict[str, int]:
+    """Publish the views and marts; returns the row counts of views that the build has counted."""
     users = S.stage_users(raw.users)
     events = S.stage_events(raw.events)
     txns = S.stage_transactions(raw.transactions)
@@ -222,11 +242,11 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None, *
                      ("stg_transactions", txns), ("int_user_activity", activity)):
         materialize(spark, df, name, "view", root)
 
-    # One pass over events gives every user's activity and open dates; the
+    # One pass over events gives every user's activity and days with an open; the
     # four user-based marts are all cut from it, so it is persisted once.
-    rollup = A.user_event_rollup(events, with_open_dates=True)
-    facts = (A.user_activity(users, rollup, txn_rollup, keep=("open_dates",))
-             .select("*", *R.retention_flags()).drop("open_dates")
+    rollup = A.delivered_event_rollup(S.typed_events(raw.events), repeated)
+    facts = (A.user_activity(users, rollup, txn_rollup, keep=("open_spans",))
+             .select("*", *R.retention_flags(opened=R.opened_in_spans)).drop("open_spans")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         user_cols = activity.columns
@@ -244,14 +264,13 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None, *
         }
         run_concurrently([lambda n=n, df=df: materialize(spark, df, table_of[n], "table", root)
                           for n, df in marts.items()])
+        # Facts have one row per staged user; staged events are all rows but the further copies.
+        copies = repeated.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+        n_users = facts.count()
+        return {"stg_users": n_users, "int_user_activity": n_users, "stg_events": raw.events.count() - copies}
     finally:
         facts.unpersist()
 
-    rows = [spark.table(table_of.get(n, n)).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .select(F.lit(n).alias("relation"), F.lit(kind).alias("kind"), "rows")
-            for names, kind in ((VIEWS, "view"), (MARTS, "table")) for n in names]
-    return _union(rows)
-
 
 # ---------------------------------------------------------------- findings files
 

@@ -132,6 +132,11 @@ def test_build_marts_matches_queries_and_reruns(spark, sf_small, root):
     assert tests.count() == 14
 
 
+def test_marts_are_counted_without_staging_the_events_again(spark, sf_small, root):
+    plan = loads.build_marts(spark, sf_small, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transaction_id" in plan and "event_id" not in plan
+
+
 def test_marts_in_a_schema_of_their_own(spark, odd_dir, root):
     for _ in range(2):
         loads.build_marts(spark, odd_dir, root, schema="dashboards")

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.operators import activity as A
 from cohortlab.operators import engagement as N
@@ -47,6 +48,28 @@ def test_stage_assignments_drops_reexposure(spark):
     assert got == [(1, "control"), (3, "Control ")]
 
 
+def test_rollup_of_delivered_events_takes_copies_off_again(spark):
+    # Made-up events around the ends of 64-day spans, before 1970, without user, time or name.
+    days = [D(1969, 12, 31), D(1970, 1, 1), D(2025, 3, 4), D(2025, 3, 5), D(2025, 3, 6), D(2025, 5, 8), D(2025, 12, 31)]
+    names = ["app_open", "App_Open", "receipt_scan", "offer_click", " app_open", None]
+    rows = [(100 * u + i, u or None, T.combine(day, dt.time(i % 24)) if i % 17 else None, names[(i * 5 + u) % 6])
+            for u in range(4) for i, day in enumerate(days * 4)]
+    raw = spark.createDataFrame(rows + rows[::3] + rows[::6], EVENTS)
+    repeated = S.repeated_events(raw)
+    assert {(r["event_id"], r["copies"]) for r in repeated.collect()} == {
+        (row[0], 1 + (i % 6 == 0)) for i, row in enumerate(rows) if i % 3 == 0}
+    got = A.delivered_event_rollup(S.typed_events(raw), repeated)
+    expected = A.user_event_rollup(S.stage_events(raw), with_open_dates=True)
+    cols = A.EVENT_ROLLUP_COLUMNS
+    assert sorted(got.select(cols).collect()) == sorted(expected.select(cols).collect())
+
+    signups = spark.createDataFrame([(d + dt.timedelta(n),) for d in days for n in (-64, -33, -8, -1, 0, 1)], "signup_date date")
+    both = got.select("user_id", "open_spans").join(expected.select("user_id", "open_dates"), "user_id").crossJoin(signups)
+    flags = both.select(F.array(*R.retention_flags(opened=R.opened_in_spans)).alias("a"), F.array(*R.retention_flags()).alias("b")).collect()
+    assert len(flags) == 3 * 42 and all(r["a"] == r["b"] for r in flags)
+    assert {f for r in flags for f in r["b"]} == {0, 1}
+
+
 def activity_of(spark, users, events, txns):
     u = S.stage_users(spark.createDataFrame(users, USERS))
     e = S.stage_events(spark.createDataFrame(events, EVENTS))
